@@ -235,21 +235,25 @@ FOOTPRINT_CELL_DEG = 0.001
 
 def footprint_join(points: DataFrame, footprints: DataFrame, point_key: str,
                    x: str = "lon", y: str = "lat", how: str = "inner",
-                   cell: float = FOOTPRINT_CELL_DEG, parts: str = "parts") -> DataFrame:
+                   cell: float = FOOTPRINT_CELL_DEG, parts: str = "parts", levels: int = 1) -> DataFrame:
     """Pair each point with every footprint containing it (boundary included, holes excluded).
 
     ``footprints`` has ``parts`` and a box ``min_x, max_x, min_y, max_y`` in
     the points' units.  With ``how="left"`` an unmatched point appears once
     with NULL footprint columns: each point has exactly one cell, and the
     box and containment tests sit in the join condition, so the outer join
-    neither loses nor repeats a point.
+    neither loses nor repeats a point.  ``levels > 1`` (inner joins only)
+    lets large polygons such as lakes use coarser cells.
     """
-    fp = box_cells(footprints, cell, levels=1).drop("lvl")
-    pts = points.withColumn("cx", cell_of(F.col(x), cell)).withColumn("cy", cell_of(F.col(y), cell))
+    if levels > 1 and how != "inner":
+        raise ValueError("multi-level footprint joins are inner joins")
+    fp = box_cells(footprints, cell, levels=levels)
+    pts = point_cells(points, x, y, cell, levels=levels)
     fpa = fp.alias("_f")
     pa_ = pts.alias("_p")
     px, py = F.col(f"_p.{x}"), F.col(f"_p.{y}")
-    cond = ((F.col("_p.cx") == F.col("_f.cx")) & (F.col("_p.cy") == F.col("_f.cy"))
+    cond = ((F.col("_p.lvl") == F.col("_f.lvl"))
+            & (F.col("_p.cx") == F.col("_f.cx")) & (F.col("_p.cy") == F.col("_f.cy"))
             & (px >= F.col("_f.min_x")) & (px <= F.col("_f.max_x"))
             & (py >= F.col("_f.min_y")) & (py <= F.col("_f.max_y"))
             & parts_contain(px, py, F.col(f"_f.{parts}")))
