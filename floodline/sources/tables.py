@@ -178,3 +178,35 @@ def repoint_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     return spark.table(table)
+
+
+def write_by_region(places: DataFrame, path: str) -> DataFrame:
+    """Write every place, unchanged, into folders partitioned by country and region.
+
+    The partition values come from the first address: the country upper-cased
+    and trimmed, the region trimmed, each NULL when missing or blank.  Rows
+    are clustered by the partition values before the write, so each task
+    writes few files per partition; a busy region is split across tasks by
+    the row's hash rather than forced into one.  Rerunning replaces the
+    partitions written.  Returns the row count per written partition, read
+    back from the files.
+    """
+    from pyspark.sql import functions as F
+
+    first = F.get(F.col("addresses"), 0)
+    country = F.upper(F.trim(first.getField("country")))
+    region = F.trim(first.getField("region"))
+    keyed = places.withColumn("country", F.when(country != "", country)) \
+        .withColumn("region", F.when(region != "", region))
+    (keyed.repartitionByRange("country", "region", F.xxhash64("id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("country", "region").parquet(path))
+    spark = places.sparkSession
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")  # partition values stay text ('01' is not 1)
+    try:
+        written = spark.read.parquet(path)
+    finally:
+        spark.conf.set(key, before)
+    return written.groupBy("country", "region").agg(F.count(F.lit(1)).alias("places"))

@@ -29,9 +29,19 @@ ORDER = ["version", "valid_from", "revision_id"]
 
 
 def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed files under ``feed_path`` (a folder or a glob) as a streaming DataFrame."""
-    return (spark.readStream.schema(REVISIONS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(feed_path))
+    """The feed files under ``feed_path`` as a streaming DataFrame.
+
+    ``feed_path`` is a folder that new files land in; a single file is read
+    as its folder filtered to that file's name, since a file stream always
+    watches a folder.
+    """
+    reader = spark.readStream.schema(REVISIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(feed_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(feed_path)
 
 
 def _bucket(col: F.Column, buckets: int) -> F.Column:
