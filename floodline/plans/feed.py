@@ -264,3 +264,24 @@ def monthly_exposure_counts(revisions: DataFrame, water: DataFrame, name: str =
     return months.join(counts, "month", "left").select(
         "month", F.coalesce("portfolio", F.lit(0)).cast("bigint").alias("portfolio"),
         F.coalesce("exposed", F.lit(0)).cast("bigint").alias("exposed"))
+
+
+# Reference SQL (DuckDB dialect) over a view named ``place_revisions``.
+
+REVISION_DELIVERY_COUNTS_SQL = """
+SELECT revision_id, any_value(place_id) AS place_id, any_value(version) AS version,
+       any_value(change_type) AS change_type, any_value(valid_from) AS valid_from,
+       any_value(ingested_at) AS ingested_at, count(*) AS deliveries
+FROM place_revisions
+GROUP BY revision_id
+"""
+
+LATE_REVISIONS_SQL = """
+WITH r AS (SELECT DISTINCT revision_id, place_id, version, valid_from, ingested_at FROM place_revisions)
+SELECT a.revision_id, a.place_id, a.version,
+       epoch_us(a.ingested_at - a.valid_from) / 3600e6 AS delay_hours,
+       EXISTS (SELECT 1 FROM r b WHERE b.place_id = a.place_id AND b.version > a.version
+                                   AND b.ingested_at <= a.ingested_at) AS out_of_order
+FROM r a
+WHERE a.ingested_at - a.valid_from > INTERVAL 1 DAY
+"""

@@ -114,3 +114,19 @@ def list_properties_projected(places: DataFrame) -> DataFrame:
     """Every portfolio property with its point in degrees and in EPSG:7794 metres."""
     return select_portfolio(places).select("id", "primary_name", "locality",
                                            "lon", "lat", "x_7794", "y_7794")
+
+
+# Reference SQL (DuckDB dialect, lists 1-based) over a view named ``places``.
+
+PLACES_MATCHING_NAME_SQL = """
+SELECT id, names.primary AS primary_name
+FROM places
+WHERE contains(lower(names.primary), 'burgerama')
+"""
+
+PLACES_BY_CATEGORY_COUNTRY_SQL = """
+SELECT id, categories.primary AS category, addresses[1].country AS country,
+       addresses[1].locality AS locality
+FROM places
+WHERE categories.primary = 'fast_food_restaurant' AND addresses[1].country = 'IT'
+"""

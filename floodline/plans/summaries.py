@@ -212,3 +212,73 @@ def swapped_coordinates(places: DataFrame, box=ITALY_BOX) -> DataFrame:
 
 def building_height_band(buildings: DataFrame, threshold: float = 10.0) -> DataFrame:
     return buildings.select("id", "height", height_band(F.col("height"), threshold).alias("height_band"))
+
+
+# Reference SQL (DuckDB dialect, lists 1-based) over views named like the tables.
+
+_PORTFOLIO_SQL = """
+SELECT addresses[1].country AS country, addresses[1].region AS region,
+       addresses[1].locality AS locality, operating_status, basic_category
+FROM places
+WHERE contains(lower(names.primary), 'burgerama')
+  AND categories.primary = 'fast_food_restaurant'
+  AND addresses[1].country = 'IT'
+"""
+
+PORTFOLIO_COUNTS_BY_AREA_SQL = f"""
+WITH p AS ({_PORTFOLIO_SQL})
+SELECT country, region, locality,
+       CAST(3 - grouping(country) - grouping(region) - grouping(locality) AS INTEGER) AS level,
+       count(*) AS properties
+FROM p
+GROUP BY ROLLUP (country, region, locality)
+"""
+
+PORTFOLIO_COUNTS_BY_STATUS_CATEGORY_SQL = f"""
+WITH p AS ({_PORTFOLIO_SQL})
+SELECT operating_status, basic_category,
+       CAST(grouping(operating_status, basic_category) AS INTEGER) AS grouping,
+       count(*) AS properties
+FROM p
+GROUP BY CUBE (operating_status, basic_category)
+"""
+
+CATEGORY_USE_COUNTS_SQL = """
+WITH prim AS (
+  SELECT categories.primary AS category, count(*) AS n
+  FROM places WHERE categories.primary IS NOT NULL GROUP BY 1),
+alt AS (
+  SELECT category, count(*) AS n
+  FROM (SELECT DISTINCT id, unnest(categories.alternate) AS category FROM places)
+  WHERE category IS NOT NULL GROUP BY 1)
+SELECT coalesce(prim.category, alt.category) AS category,
+       coalesce(prim.n, 0) AS as_primary, coalesce(alt.n, 0) AS as_alternate
+FROM prim FULL OUTER JOIN alt ON prim.category = alt.category
+"""
+
+LOCALITY_SPELLINGS_SQL = """
+SELECT lower(trim(addresses[1].locality, ' ')) AS locality_key, count(*) AS places,
+       count(DISTINCT addresses[1].locality) AS spellings
+FROM places
+WHERE addresses[1].locality IS NOT NULL
+GROUP BY 1
+"""
+
+
+def _dictionary_sql(table: str, columns: list[str], count_name: str) -> str:
+    parts = [f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM {table}" for c in columns]
+    return (f"SELECT column_name, value, count(*) AS {count_name} FROM ("
+            + " UNION ALL ".join(parts) + ") WHERE value IS NOT NULL GROUP BY column_name, value")
+
+
+BUILDING_VALUE_COUNTS_SQL = _dictionary_sql("buildings", BUILDING_MATCH_COLUMNS, "buildings")
+
+WATER_VALUE_COUNTS_SQL = _dictionary_sql("water", ["class", "subtype"], "features")
+
+BUILDING_HEIGHT_LABELS_SQL = """
+SELECT id, height,
+       CASE WHEN height IS NULL THEN 'unknown'
+            WHEN height < 10.0 THEN 'less than 10m'
+            ELSE 'more than 10m' END AS height_band
+FROM buildings
+"""
