@@ -308,11 +308,17 @@ def river_piece_components(spark: SparkSession, folder: str) -> DataFrame:
 # --- change feed --------------------------------------------------------------
 
 def dedupe_place_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.dedupe_place_revisions(_revisions(spark, folder))
+    base = scratch_path(spark, "feed")
+    refresh.ensure_namespace(spark, refresh.NAMESPACE, base)
+    return feed.write_deduplicated_feed(_revisions(spark, folder), f"{refresh.NAMESPACE}.place_revisions_dedup",
+                                        f"{base}/place_revisions_dedup")
 
 
 def place_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.place_history_intervals(_revisions(spark, folder))
+    base = scratch_path(spark, "history")
+    refresh.ensure_namespace(spark, refresh.NAMESPACE, base)
+    return feed.write_history(_revisions(spark, folder), f"{refresh.NAMESPACE}.place_history",
+                              f"{base}/place_history")
 
 
 def places_as_of(spark: SparkSession, folder: str) -> DataFrame:

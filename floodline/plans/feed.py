@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from floodline.functions.projection import with_projection
 from floodline.functions.text import contains_lower
 from floodline.plans.portfolio import BRAND_TEXT, CATEGORY, COUNTRY, portfolio_filter, select_portfolio
+from floodline.sources.tables import materialize_table
 from floodline.sources.wkb import with_point
 
 ORDER = ["version", "valid_from", "revision_id"]
@@ -39,6 +40,11 @@ def dedupe_place_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy(*keys).agg(F.count(F.lit(1)).alias("deliveries"))
 
 
+def write_deduplicated_feed(revisions: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Replace ``table`` with the deduplicated feed; a rerun rewrites it, never appends."""
+    return materialize_table(dedupe_place_revisions(revisions), table, path)
+
+
 def latest_revisions(revisions: DataFrame, exclude_removed: bool = False) -> DataFrame:
     """The newest revision of every place, with all its columns."""
     dd = deduplicated(revisions)
@@ -73,6 +79,11 @@ def place_history_intervals(revisions: DataFrame) -> DataFrame:
         "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def write_history(revisions: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Replace ``table`` with the validity intervals; a rerun rewrites the whole history."""
+    return materialize_table(place_history_intervals(revisions), table, path)
+
+
 def median_second(revisions: DataFrame, accuracy: int = 1_000_000) -> dt.datetime | None:
     """Median ``valid_from`` of the deduplicated feed, rounded down to the second.
 
