@@ -93,15 +93,26 @@ def test_places_in_buildings_matches_brute_force(spark, folder):
     assert got == sorted(want)
 
 
-def test_nearest_buildings_are_the_k_smallest_distances(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+def test_nearest_buildings_match_brute_force(spark, folder):
     places, buildings = read_table(spark, folder, "places"), read_table(spark, folder, "buildings")
-    got = bld.nearest_buildings_per_property(places, buildings, k=3).collect()
-    by_prop = {}
-    for r in got:
-        by_prop.setdefault(r["property_id"], []).append((r["rank"], r["distance_m"]))
-    for ranks in by_prop.values():
-        ranks.sort()
-        assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1))
-        dists = [d for _, d in ranks]
-        assert dists == sorted(dists)
+    got = sorted((r["property_id"], r["rank"], r["building_id"], round(r["distance_m"], 6))
+                 for r in bld.nearest_buildings_per_property(places, buildings, k=3).collect())
+    pts = exp.portfolio_points(places).where(F.col("px").isNotNull()).select("pid", "px", "py").collect()
+    fp = bld.decoded_buildings(buildings, ())
+    segs = {}
+    for r in bld.feature_segments(fp, ["building_id"]).collect():
+        segs.setdefault(r["building_id"], []).append((r["ax"], r["ay"], r["bx"], r["by"]))
+    polys = {}
+    for r in bld.feature_polygons(fp, ["building_id"]).collect():
+        polys.setdefault(r["building_id"], []).append(r["rings"])
+    want = []
+    for p in pts:
+        dist = []
+        for b, ss in segs.items():
+            d = min(seg_distance(p["px"], p["py"], *s) for s in ss)
+            if any(contains(p["px"], p["py"], rings) for rings in polys.get(b, [])):
+                d = 0.0
+            dist.append((d, b))
+        dist.sort()
+        want += [(p["pid"], i + 1, b, round(d, 6)) for i, (d, b) in enumerate(dist[:3])]
+    assert got == sorted(want)
