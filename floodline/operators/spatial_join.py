@@ -29,7 +29,8 @@ from floodline.functions.projection import with_projection
 from floodline.sources.wkb import POLYGON_KIND
 
 # Feature sides up to this many rows are broadcast; beyond it both sides shuffle on the cell key.
-BROADCAST_ROWS = 2_000_000
+# A segment-cell row is about 80 bytes, so the bound keeps a broadcast near 40 MB.
+BROADCAST_ROWS = 500_000
 
 
 def bounded(df: DataFrame, max_rows: int) -> bool:
