@@ -7,7 +7,8 @@ version can never resurrect or overwrite a newer state.  Keeping the
 greatest key is idempotent and order-free, which makes the result
 independent of batch boundaries and safe to replay after a restart.
 
-The state table is partitioned by a hash bucket of ``place_id``; a batch
+The state table is partitioned by a hash bucket of ``place_id`` (the
+count fixed when the state is created, see ``state_buckets``); a batch
 rewrites only the buckets it touches (dynamic partition overwrite), so the
 cost of a merge follows the batch, not the table.  Progress is recorded in
 the stream's checkpoint folder; a restarted query resumes after the last
@@ -48,6 +49,25 @@ def _bucket(col: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def state_buckets(spark: SparkSession, state_path: str, buckets: int | None = None) -> int:
+    """The hash-bucket count of the state table at ``state_path``, fixed when it is created.
+
+    A place's bucket must never change under an existing state, so the
+    count is recorded beside the table (``<state_path>_meta``) on first use
+    and read back on every later run.  A new state gets ``buckets``, or
+    the session's shuffle partition count with ``BUCKETS`` as the floor, so
+    the state on a large cluster is cut as finely as its shuffles.
+    """
+    meta = state_path.rstrip("/") + "_meta"
+    if _exists(spark, meta):
+        return int(spark.read.json(meta).first()["buckets"])
+    if _exists(spark, state_path):
+        return BUCKETS  # a state written before the count was recorded
+    n = int(buckets or max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+    spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite").json(meta)
+    return n
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -96,8 +116,10 @@ def run_merge_stream(spark: SparkSession, feed_path: str, state_path: str, check
     if prepare is not None:
         stream = prepare(stream)
 
+    buckets = state_buckets(spark, state_path)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, state_path, payload, enrich=enrich)
+        merge_latest(batch, state_path, payload, buckets, enrich=enrich)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())

@@ -64,3 +64,16 @@ def test_incremental_portfolio_is_independent_of_batch_split(spark, data_root):
                                                 os.path.join(base, "ckpt"), files_per_batch)
         results.append(_rows(out))
     assert results[0] == results[1]
+
+
+def test_state_bucket_count_is_fixed_at_creation(spark):
+    state = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "state")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "300")
+        first = feed_stream.state_buckets(spark, state)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert first == 300
+        assert feed_stream.state_buckets(spark, state) == 300
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
