@@ -296,3 +296,17 @@ SELECT a.revision_id, a.place_id, a.version,
 FROM r a
 WHERE a.ingested_at - a.valid_from > INTERVAL 1 DAY
 """
+
+STATUS_TRANSITIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT revision_id, place_id, version, valid_from,
+         CASE WHEN change_type = 'removed' THEN NULL ELSE operating_status END AS status
+  FROM place_revisions),
+s AS (
+  SELECT place_id, status AS to_status, lag(status) OVER w AS from_status, row_number() OVER w AS rn
+  FROM r WINDOW w AS (PARTITION BY place_id ORDER BY version, valid_from, revision_id))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT place_id) AS places
+FROM s
+WHERE rn > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status
+"""

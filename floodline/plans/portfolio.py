@@ -130,3 +130,18 @@ SELECT id, categories.primary AS category, addresses[1].country AS country,
 FROM places
 WHERE categories.primary = 'fast_food_restaurant' AND addresses[1].country = 'IT'
 """
+
+PLACE_FIELDS_SQL = """
+SELECT id, names.primary AS primary_name, categories.primary AS category,
+       CAST(coalesce(len(categories.alternate), 0) AS INTEGER) AS alternate_count,
+       basic_category, operating_status, confidence, version
+FROM places
+"""
+
+FIRST_ADDRESS_FIELDS_SQL = """
+SELECT id, addresses[1].freeform AS building_street, addresses[1].locality AS locality,
+       addresses[1].region AS region, addresses[1].postcode AS postcode,
+       addresses[1].country AS country,
+       CAST(coalesce(len(addresses), 0) AS INTEGER) AS address_count
+FROM places
+"""

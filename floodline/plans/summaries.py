@@ -282,3 +282,9 @@ SELECT id, height,
             ELSE 'more than 10m' END AS height_band
 FROM buildings
 """
+
+BUILDING_NUMERIC_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT CAST({c} AS DOUBLE)) AS distinct_values, min(CAST({c} AS DOUBLE)) AS min_value, "
+    f"max(CAST({c} AS DOUBLE)) AS max_value FROM buildings"
+    for c in BUILDING_NUMERIC_COLUMNS)

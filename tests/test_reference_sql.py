@@ -34,6 +34,11 @@ CASES = {
     "revision_delivery_counts": (feed.dedupe_place_revisions, "place_revisions",
                                  feed.REVISION_DELIVERY_COUNTS_SQL),
     "late_revisions": (feed.late_revisions, "place_revisions", feed.LATE_REVISIONS_SQL),
+    "place_fields": (portfolio.scan_places, "places", portfolio.PLACE_FIELDS_SQL),
+    "first_address_fields": (portfolio.flatten_place_addresses, "places", portfolio.FIRST_ADDRESS_FIELDS_SQL),
+    "building_numeric_profile": (summaries.building_column_profile, "buildings",
+                                 summaries.BUILDING_NUMERIC_PROFILE_SQL),
+    "status_transitions": (feed.status_transitions, "place_revisions", feed.STATUS_TRANSITIONS_SQL),
 }
 
 
