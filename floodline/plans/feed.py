@@ -310,3 +310,16 @@ FROM s
 WHERE rn > 1 AND from_status IS DISTINCT FROM to_status
 GROUP BY from_status, to_status
 """
+
+HISTORY_INTERVALS_SQL = """
+WITH r AS (
+  SELECT DISTINCT revision_id, place_id, version, change_type, primary_name, operating_status, valid_from
+  FROM place_revisions),
+w AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY place_id ORDER BY version, valid_from, revision_id) AS valid_to
+  FROM r)
+SELECT revision_id, place_id, version, primary_name, operating_status, valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM w
+WHERE change_type <> 'removed'
+"""

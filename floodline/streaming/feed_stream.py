@@ -235,3 +235,32 @@ def daily_change_counts(spark: SparkSession, feed_path: str, state_path: str, ch
     seen = spark.read.parquet(state_path)
     return seen.groupBy("day", "change_type").agg(F.countDistinct("revision_id").alias("changes"),
                                                   F.countDistinct("place_id").alias("places"))
+
+
+# Reference SQL (DuckDB dialect, lists 1-based) for the final state over the whole
+# feed, over a view named ``place_revisions``.
+
+_LATEST_REVISION_SQL = """
+WITH r AS (
+  SELECT DISTINCT revision_id, place_id, version, change_type, primary_name, operating_status,
+         category, addresses[1].locality AS locality, addresses[1].postcode AS postcode,
+         addresses[1].country AS country, valid_from
+  FROM place_revisions),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id
+                               ORDER BY version DESC, valid_from DESC, revision_id DESC) AS rn
+  FROM r)
+"""
+
+CURRENT_PLACES_SQL = _LATEST_REVISION_SQL + """
+SELECT place_id, version, primary_name, operating_status, category, locality, valid_from
+FROM l
+WHERE rn = 1 AND change_type <> 'removed'
+"""
+
+CURRENT_PORTFOLIO_SQL = _LATEST_REVISION_SQL + """
+SELECT place_id, primary_name, operating_status, locality, postcode, version
+FROM l
+WHERE rn = 1 AND change_type <> 'removed' AND contains(lower(primary_name), 'burgerama')
+  AND category = 'fast_food_restaurant' AND country = 'IT'
+"""

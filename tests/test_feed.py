@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import duckdb
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -77,3 +80,21 @@ def test_state_bucket_count_is_fixed_at_creation(spark):
         assert feed_stream.state_buckets(spark, state) == 300
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (feed_stream.current_places_from_revisions, feed_stream.CURRENT_PLACES_SQL),
+    (feed_stream.incremental_portfolio, feed_stream.CURRENT_PORTFOLIO_SQL),
+])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streamed_state_matches_reference_sql(spark, data_root, job, sql, scale):
+    folder = os.path.join(data_root, scale)
+    base = tempfile.mkdtemp(prefix="state-")
+    feed_file = os.path.join(folder, "place_revisions.parquet")
+    got = _rows(job(spark, feed_file, os.path.join(base, "state"), os.path.join(base, "ckpt")))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW place_revisions AS SELECT * FROM read_parquet('{feed_file}')")
+    want = sorted(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r)
+                  for r in con.execute(sql).fetchall())
+    assert got == want

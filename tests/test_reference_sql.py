@@ -39,6 +39,7 @@ CASES = {
     "building_numeric_profile": (summaries.building_column_profile, "buildings",
                                  summaries.BUILDING_NUMERIC_PROFILE_SQL),
     "status_transitions": (feed.status_transitions, "place_revisions", feed.STATUS_TRANSITIONS_SQL),
+    "history_intervals": (feed.place_history_intervals, "place_revisions", feed.HISTORY_INTERVALS_SQL),
 }
 
 
