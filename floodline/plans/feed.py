@@ -323,3 +323,41 @@ SELECT revision_id, place_id, version, primary_name, operating_status, valid_fro
 FROM w
 WHERE change_type <> 'removed'
 """
+
+AS_OF_MEDIAN_SQL = """
+WITH r AS (
+  SELECT DISTINCT revision_id, place_id, version, change_type, primary_name, operating_status, category, valid_from
+  FROM place_revisions),
+h AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY valid_from DESC, version DESC, revision_id DESC) AS rn
+  FROM r
+  WHERE valid_from <= (SELECT date_trunc('second', median(valid_from)) FROM r))
+SELECT place_id, version, primary_name, operating_status, category
+FROM h
+WHERE rn = 1 AND change_type <> 'removed'
+"""
+
+RECONCILE_SQL = """
+WITH r AS (
+  SELECT DISTINCT revision_id, place_id, version, change_type, primary_name, operating_status, category, valid_from
+  FROM place_revisions),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY version DESC, valid_from DESC, revision_id DESC) AS rn
+  FROM r),
+p AS (
+  SELECT id, names.primary AS p_name, operating_status AS p_status, categories.primary AS p_category
+  FROM places),
+j AS (
+  SELECT l.place_id, l.change_type = 'removed' AS removed, p.id IS NOT NULL AS present,
+         l.primary_name IS NOT DISTINCT FROM p.p_name
+           AND l.operating_status IS NOT DISTINCT FROM p.p_status
+           AND l.category IS NOT DISTINCT FROM p.p_category AS same
+  FROM l LEFT JOIN p ON l.place_id = p.id
+  WHERE l.rn = 1)
+SELECT place_id,
+       CASE WHEN NOT removed AND NOT present THEN 'missing'
+            WHEN removed AND present THEN 'not_removed'
+            WHEN NOT removed AND present AND NOT same THEN 'differs' END AS outcome
+FROM j
+WHERE (NOT removed AND NOT present) OR (removed AND present) OR (NOT removed AND present AND NOT same)
+"""

@@ -288,3 +288,14 @@ BUILDING_NUMERIC_PROFILE_SQL = " UNION ALL ".join(
     f"count(DISTINCT CAST({c} AS DOUBLE)) AS distinct_values, min(CAST({c} AS DOUBLE)) AS min_value, "
     f"max(CAST({c} AS DOUBLE)) AS max_value FROM buildings"
     for c in BUILDING_NUMERIC_COLUMNS)
+
+SOURCE_PROVENANCE_SQL = """
+WITH e AS (
+  SELECT 'places' AS table_name, id, unnest(sources) AS s FROM places
+  UNION ALL SELECT 'buildings', id, unnest(sources) FROM buildings
+  UNION ALL SELECT 'water', id, unnest(sources) FROM water)
+SELECT table_name, s.dataset AS dataset, count(*) AS entries, count(DISTINCT id) AS records,
+       count(DISTINCT s.property) AS properties, max(s.update_time) AS newest_update
+FROM e
+GROUP BY table_name, s.dataset
+"""

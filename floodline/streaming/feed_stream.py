@@ -264,3 +264,10 @@ FROM l
 WHERE rn = 1 AND change_type <> 'removed' AND contains(lower(primary_name), 'burgerama')
   AND category = 'fast_food_restaurant' AND country = 'IT'
 """
+
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT CAST(valid_from AS DATE) AS day, change_type, count(DISTINCT revision_id) AS changes,
+       count(DISTINCT place_id) AS places
+FROM place_revisions
+GROUP BY 1, 2
+"""

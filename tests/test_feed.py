@@ -85,6 +85,7 @@ def test_state_bucket_count_is_fixed_at_creation(spark):
 @pytest.mark.parametrize("job,sql", [
     (feed_stream.current_places_from_revisions, feed_stream.CURRENT_PLACES_SQL),
     (feed_stream.incremental_portfolio, feed_stream.CURRENT_PORTFOLIO_SQL),
+    (feed_stream.daily_change_counts, feed_stream.DAILY_CHANGE_COUNTS_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_streamed_state_matches_reference_sql(spark, data_root, job, sql, scale):

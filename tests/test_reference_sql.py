@@ -40,6 +40,11 @@ CASES = {
                                  summaries.BUILDING_NUMERIC_PROFILE_SQL),
     "status_transitions": (feed.status_transitions, "place_revisions", feed.STATUS_TRANSITIONS_SQL),
     "history_intervals": (feed.place_history_intervals, "place_revisions", feed.HISTORY_INTERVALS_SQL),
+    "state_at_median_time": (feed.places_as_of, "place_revisions", feed.AS_OF_MEDIAN_SQL),
+    "feed_reconciled_with_places": (feed.revisions_reconcile_places, ("place_revisions", "places"),
+                                    feed.RECONCILE_SQL),
+    "source_provenance": (summaries.source_provenance, ("places", "buildings", "water"),
+                          summaries.SOURCE_PROVENANCE_SQL),
 }
 
 
@@ -62,8 +67,9 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_query_matches_reference_sql(spark, folder, case):
-    job, table, sql = CASES[case]
-    df = job(read_table(spark, folder, table))
+    job, tables, sql = CASES[case]
+    tables = (tables,) if isinstance(tables, str) else tables
+    df = job(*[read_table(spark, folder, t) for t in tables])
     actual = _rows(df.collect())
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
