@@ -224,6 +224,11 @@ def building_exposure_keep_unmatched(spark: SparkSession, folder: str) -> DataFr
                                  keep_unmatched=True)
 
 
+def building_exposure_by_river(spark: SparkSession, folder: str) -> DataFrame:
+    return exp.building_exposure_by_river(_places(spark, folder), _water(spark, folder),
+                                          _buildings(spark, folder))
+
+
 def building_exposure_by_band(spark: SparkSession, folder: str) -> DataFrame:
     return exp.building_exposure_by_band(_places(spark, folder), _water(spark, folder),
                                          _buildings(spark, folder))

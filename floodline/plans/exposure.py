@@ -121,6 +121,38 @@ def building_exposure(places: DataFrame, water: DataFrame, buildings: DataFrame,
     )
 
 
+def named_rivers(water: DataFrame) -> DataFrame:
+    """Pieces of every named river: water rows of subtype 'river' with a primary name."""
+    return water.where((F.col("subtype") == "river") & F.col("names.primary").isNotNull()) \
+        .select(F.col("names.primary").alias("river"), "geometry")
+
+
+def building_exposure_by_river(places: DataFrame, water: DataFrame, buildings: DataFrame,
+                               radius: float = BUILDING_RADIUS_M) -> DataFrame:
+    """Building exposure for every named river in one pass.
+
+    Pieces sharing a name form one river.  One row per (river, property
+    within ``radius`` of it, footprint containing the property); a property
+    near several rivers appears under each, with its distance to that river.
+    The grid distance join keys pairs by (property, river), so the rivers
+    share one scan of the portfolio and one footprint join.
+    """
+    pts = portfolio_points(places).select("pid", "px", "py", "lon", "lat", "primary_name",
+                                          "building_street", "locality")
+    segments, polygons = feature_pieces(decoded_water(named_rivers(water), ["river"]), ["river"])
+    near = distance_join(pts, segments, polygons, radius, "pid", ["river"])
+    pairs = footprint_join(near, buildings_for_join(buildings), "pid")
+    return pairs.select(
+        "river",
+        F.col("pid").alias("property_id"),
+        F.col("primary_name").alias("property_name"),
+        "building_street", "locality",
+        distance_km(F.col("distance")).alias("distance_km"),
+        "building_id", "num_floors_underground", "num_floors", "height",
+        height_band(F.col("height")).alias("height_less_than_10m"),
+    )
+
+
 def building_exposure_by_band(places, water, buildings, name=RIVER_NAME,
                               radius=BUILDING_RADIUS_M) -> DataFrame:
     """Property-building matches near the river counted per height label."""

@@ -116,3 +116,23 @@ def test_nearest_buildings_match_brute_force(spark, folder):
         dist.sort()
         want += [(p["pid"], i + 1, b, round(d, 6)) for i, (d, b) in enumerate(dist[:3])]
     assert got == sorted(want)
+
+
+def test_building_exposure_by_river_matches_each_river_alone(spark, data_root):
+    # a wide radius so the small portfolio of the odd tables reaches several rivers
+    folder = os.path.join(data_root, "odd")
+    radius = 50_000.0
+    places = read_table(spark, folder, "places")
+    water = read_table(spark, folder, "water")
+    buildings = read_table(spark, folder, "buildings")
+    rivers = water.where((F.col("subtype") == "river") & F.col("names.primary").isNotNull())
+    names = sorted(r[0] for r in rivers.select("names.primary").distinct().collect())
+    together = exp.building_exposure_by_river(places, water, buildings, radius=radius)
+    got = sorted(tuple(r) for r in together.collect())
+    want = []
+    for name in names:
+        alone = exp.building_exposure(places, rivers, buildings, name=name, radius=radius)
+        want += [(name, *r) for r in alone.collect()]
+    assert together.columns[0] == "river"
+    assert len({r[0] for r in got}) > 1
+    assert got == sorted(want)
