@@ -361,3 +361,32 @@ SELECT place_id,
 FROM j
 WHERE (NOT removed AND NOT present) OR (removed AND present) OR (NOT removed AND present AND NOT same)
 """
+
+PORTFOLIO_VS_FEED_SQL = """
+WITH r AS (
+  SELECT DISTINCT revision_id, place_id, version, change_type, primary_name, category,
+         addresses[1].locality AS locality, addresses[1].postcode AS postcode,
+         addresses[1].country AS country, valid_from
+  FROM place_revisions),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY version DESC, valid_from DESC, revision_id DESC) AS rn
+  FROM r),
+e AS (
+  SELECT id, names.primary AS primary_name, addresses[1].locality AS locality, addresses[1].postcode AS postcode
+  FROM places
+  WHERE contains(lower(names.primary), 'burgerama') AND categories.primary = 'fast_food_restaurant'
+    AND addresses[1].country = 'IT' AND id IN (SELECT place_id FROM place_revisions)),
+a AS (
+  SELECT place_id AS id, primary_name, locality, postcode
+  FROM l
+  WHERE rn = 1 AND change_type <> 'removed' AND contains(lower(primary_name), 'burgerama')
+    AND category = 'fast_food_restaurant' AND country = 'IT'),
+c AS (
+  SELECT id, primary_name, locality, postcode, sum(n) AS d
+  FROM (SELECT *, 1 AS n FROM e UNION ALL SELECT *, -1 AS n FROM a)
+  GROUP BY id, primary_name, locality, postcode)
+SELECT CASE WHEN d > 0 THEN 'missing' ELSE 'extra' END AS side, id, primary_name, locality, postcode,
+       CAST(abs(d) AS BIGINT) AS copies
+FROM c
+WHERE d <> 0
+"""

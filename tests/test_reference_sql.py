@@ -43,6 +43,8 @@ CASES = {
     "state_at_median_time": (feed.places_as_of, "place_revisions", feed.AS_OF_MEDIAN_SQL),
     "feed_reconciled_with_places": (feed.revisions_reconcile_places, ("place_revisions", "places"),
                                     feed.RECONCILE_SQL),
+    "portfolio_vs_feed": (feed.compare_portfolio_to_feed, ("places", "place_revisions"),
+                          feed.PORTFOLIO_VS_FEED_SQL),
     "source_provenance": (summaries.source_provenance, ("places", "buildings", "water"),
                           summaries.SOURCE_PROVENANCE_SQL),
 }
@@ -80,3 +82,34 @@ def test_query_matches_reference_sql(spark, folder, case):
     expected = _rows(result.fetchall())
     assert expected_cols == df.columns
     assert actual == expected
+
+
+def test_portfolio_vs_feed_reports_edited_names(spark, data_root):
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # made-up edits for the test: the feed renames every other place, so the
+    # portfolio rebuilt from it disagrees with the one built from places
+    src = os.path.join(data_root, "odd")
+    edited_dir = tempfile.mkdtemp(prefix="edited-feed-")
+    rev = pq.read_table(os.path.join(src, "place_revisions.parquet"))
+    names = rev.column("primary_name").to_pylist()
+    ids = rev.column("place_id").to_pylist()
+    renamed = [n + " Due" if n is not None and i is not None and sum(map(ord, i)) % 2 == 0 else n
+               for n, i in zip(names, ids)]
+    rev = rev.set_column(rev.schema.get_field_index("primary_name"), "primary_name",
+                         pa.array(renamed, pa.string()))
+    pq.write_table(rev, os.path.join(edited_dir, "place_revisions.parquet"))
+
+    df = feed.compare_portfolio_to_feed(read_table(spark, src, "places"),
+                                        read_table(spark, edited_dir, "place_revisions"))
+    actual = _rows(df.collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW places AS SELECT * FROM read_parquet('{src}/places.parquet')")
+    con.execute(f"CREATE VIEW place_revisions AS SELECT * FROM "
+                f"read_parquet('{edited_dir}/place_revisions.parquet')")
+    expected = _rows(con.execute(feed.PORTFOLIO_VS_FEED_SQL).fetchall())
+    assert {r[0] for r in actual} == {"missing", "extra"}
+    assert actual == expected
