@@ -17,29 +17,28 @@ from pyspark.sql import functions as F
 from floodline.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``
-    (either direction is enough).  Returns ``node, component``.
+    (either direction is enough).  Returns ``node, component``.  Labels only
+    ever fall, so the rounds end by themselves, and they run until a round
+    changes nothing.
     """
     checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                                F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = both.join(labels.withColumnRenamed("node", "dst"), "dst") \
             .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nl"))
         step = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            "node", F.col("label").alias("before"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left") \
-            .select(F.col("a.node").alias("node"),
+            .select(F.col("a.node").alias("node"), F.col("a.before").alias("before"),
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("before")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
