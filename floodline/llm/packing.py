@@ -19,34 +19,13 @@ from pyspark.sql import functions as F
 
 from floodline.llm.bin_completion import plan_sequences
 from floodline.llm.tables import prepare, written
+from floodline.llm.token_ids import TokenIds
 
 CAPACITY = 4096
 END_ID = 1
-KNOWN_WORDS = 200_000
-_SPACES = str.maketrans("\n\t\r", "   ")
-
-
-class _Words(dict):
-    """Token ids, as bytes, of text between blanks; forgotten when there are too many."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def ids(self, text: str) -> bytes:
-        parts = text.translate(_SPACES).split(" ")
-        new = list({p for p in parts if p not in self})
-        if new:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-                new = list(set(parts))
-            for part, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self[part] = np.array(code.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, parts))
-
 
 #: Kept between the tasks of a worker, by the tokenizer's definition.
-_READY: dict[str, _Words] = {}
+_READY: dict[str, TokenIds] = {}
 
 
 def _tokenize(definition: str, capacity: int, end_id: int):
@@ -54,12 +33,12 @@ def _tokenize(definition: str, capacity: int, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if definition not in _READY:
-            _READY[definition] = _Words(definition)
+            _READY[definition] = TokenIds(definition)
         words = _READY[definition]
         for batch in batches:
             rows, pieces, codes = [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = words.ids(text.as_py() or "") + end
+                ids = words.of(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     rows.append(row)
                     pieces.append(piece)
