@@ -8,7 +8,7 @@ from floodline.session import scratch_path, ship_package
 from floodline.sources.tables import read_table
 
 #: Upper limit of one Arrow batch, so that a run of very long texts does not fill a Python worker.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:

@@ -2,7 +2,7 @@
 
 A word is a run of bytes that are not separators.  Hashes are 64-bit and
 depend only on the word's letters, so tasks on different machines agree.
-Work goes through the text in blocks of about a megabyte cut at separators,
+Work goes through the text in blocks of a quarter megabyte cut at separators,
 which bounds memory whatever the length of a single text.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _RNG = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUE = _RNG.integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]  # A-Z count as a-z
