@@ -7,8 +7,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodline.llm import decontamination, language, near_duplicates, packing, pseudonyms
-from floodline.llm.tables import corpus_table
+from floodline.llm import decontamination, fingerprints, language, near_duplicates, packing, pseudonyms
+from floodline.llm.tables import corpus_table, written
 
 PSEUDONYM_KEY = "spark.floodline.pseudonymKey"
 
@@ -51,3 +51,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").withColumn("held_out", _share("doc_id", 5) == 0)
     model = language.learn_languages(docs.where("not held_out"))
     return language.identify_languages(docs, model, keep=("doc_id", "held_out"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to an edited copy and to the next document."""
+    copies = fingerprints.edited_copies(corpus_table(spark, folder, "documents"))
+    both = F.array(F.struct(F.lit("own").alias("side"), "text"), F.struct(F.lit("edited"), "edited"))
+    keys = ["id", "place", "next_id", "n_chars", "edited_sha256", "side"]
+    sides = copies.select("id", "place", "next_id", F.length("text").cast("long").alias("n_chars"),
+                          F.sha2("edited", 256).alias("edited_sha256"), F.inline(both))
+    prints = written(fingerprints.fingerprints(sides, keys), "fingerprints")
+    own = prints.where("side = 'own'").select("id", "place", "fingerprint")
+    edited = prints.where("side = 'edited'").withColumnRenamed("fingerprint", "edited_fingerprint")
+    following = own.where("place = 1").select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    same = own["id"].eqNullSafe(edited["id"]) & (own["place"] == edited["place"])
+    found = edited.join(own, same).drop(own["id"], own["place"]).join(following, "next_id", "left")
+    near = {f"near_{name}": fingerprints.likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint"))
+            for name in ("edited", "next")}
+    shown = {c: fingerprints.as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")}
+    return found.withColumns(near).withColumns(shown).select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", *shown, *near)
