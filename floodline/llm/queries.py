@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodline.llm import decontamination, fingerprints, language, near_duplicates, packing, pseudonyms
+from floodline.llm import decontamination, fingerprints, language, near_duplicates, packing, pseudonyms, secret_scan
 from floodline.llm.tables import corpus_table, written
 
 PSEUDONYM_KEY = "spark.floodline.pseudonymKey"
@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how like it is to an edited copy and to the next document."""
     copies = fingerprints.edited_copies(corpus_table(spark, folder, "documents"))
-    both = F.array(F.struct(F.lit("own").alias("side"), "text"), F.struct(F.lit("edited"), "edited"))
+    both = F.array(F.struct(F.lit("own").alias("side"), "text"), F.struct(F.lit("edited").alias("side"), F.col("edited").alias("text")))
     keys = ["id", "place", "next_id", "n_chars", "edited_sha256", "side"]
     sides = copies.select("id", "place", "next_id", F.length("text").cast("long").alias("n_chars"),
                           F.sha2("edited", 256).alias("edited_sha256"), F.inline(both))
@@ -71,3 +71,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     shown = {c: fingerprints.as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")}
     return found.withColumns(near).withColumns(shown).select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256", *shown, *near)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: how many stand openly by kind, and the spans of all."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    found = secret_scan.find_secrets(corpus_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s["depth"] == 0)
+    counts = [F.size(F.filter(plain, lambda s: s["kind"] == F.lit(k))).cast("long").alias(f"n_{k}")
+              for k in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
