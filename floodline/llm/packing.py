@@ -121,5 +121,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = (rows.withColumn("row_in_part", F.row_number().over(within))
               .join(sizes.drop("n"), ["length", "part"])
               .select(*own, (F.col("earlier") + F.col("row_in_part") - 1).alias("length_rank")))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = pieces.withColumns({c: F.lit(0).cast("long") for c in ("sequence_id", "offset")}).schema
     return ranked.mapInArrow(_place(_places(lengths, capacity)), schema)

@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodline.llm import decontamination, fingerprints, language, near_duplicates, packing, pseudonyms, secret_scan
+from floodline.llm import (
+    decontamination, fingerprints, language, near_duplicates, packing, page_text, pseudonyms, secret_scan, url_rules)
 from floodline.llm.tables import corpus_table, written
 
 PSEUDONYM_KEY = "spark.floodline.pseudonymKey"
@@ -84,3 +85,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
               for k in secret_scan.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+#: Rules of the site list: host, path, verdict.
+SITE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address with the rule that fits it and the verdict."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(corpus_table(spark, folder, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = page_text.extract_text(corpus_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
