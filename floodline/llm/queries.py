@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodline.llm import (
-    decontamination, fingerprints, language, near_duplicates, packing, page_text, pseudonyms, secret_scan, url_rules)
+    decontamination, fingerprints, language, near_duplicates, packing, page_text, pseudonyms, quality,
+    secret_scan, url_rules)
 from floodline.llm.tables import corpus_table, written
 
 PSEUDONYM_KEY = "spark.floodline.pseudonymKey"
@@ -102,3 +103,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = page_text.extract_text(corpus_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; a quarter of them is held out of training."""
+    docs = corpus_table(spark, folder, "documents").withColumn("held_out", _share("doc_id", 4) == 2)
+    network = quality.learn_quality(docs.where("not held_out"), corpus_table(spark, folder, "labels"))
+    scores = quality.score_quality(docs, network, keep=("doc_id", "held_out"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
