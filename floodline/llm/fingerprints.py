@@ -22,10 +22,10 @@ from floodline.llm.tables import prepare, written
 #: A paragraph comes with the line break before it, which marks it as one.
 PARAGRAPH = r"\n[^\n]+"
 PIECE = r"(?:\S++[^\S\n]*+){1,4}"
-PARAGRAPH_HASHES = 4
+PARAGRAPH_HASHES = 2
 PIECE_HASHES = 2
-#: Two counters share a number; the longest possible text cannot overflow them.
-WIDTH, PACKED = 31, 2
+#: Three counters of 21 bits share a number.
+WIDTH, PACKED = 21, 3
 _ONES = sum(1 << WIDTH * k for k in range(PACKED))
 _HALF = (1 << 32) - 1
 _MOST = (1 << 62) - 1
@@ -35,7 +35,8 @@ def fingerprints(rows: DataFrame, keys: list[str], text_col: str = "text") -> Da
     """The fingerprint of every text, an array of numbers: one row for each value of ``keys``.
 
     Rows with equal keys are taken as parts of one text.  NULL and empty texts
-    have a fingerprint of zeros.
+    have a fingerprint of zeros.  Beyond two million pieces a counter reads 0,
+    and only the paragraph hashes tell texts apart.
     """
     text = F.coalesce(text_col, F.lit(""))
     units = F.concat(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(PARAGRAPH), F.lit(0)),
@@ -48,7 +49,7 @@ def fingerprints(rows: DataFrame, keys: list[str], text_col: str = "text") -> Da
     for k in range(PARAGRAPH_HASHES):
         sums += [F.sum(F.col(f"whole{k}").bitwiseAND(F.lit(_HALF))), F.sum(F.shiftrightunsigned(f"whole{k}", 32))]
     for k in range(PIECE_HASHES):
-        sums += [F.sum(F.shiftrightunsigned(f"piece{k}", by).bitwiseAND(F.lit(_ONES))) for by in range(WIDTH)]
+        sums += [F.try_sum(F.shiftrightunsigned(f"piece{k}", by).bitwiseAND(F.lit(_ONES))) for by in range(WIDTH)]
     return spread.select(*keys, *[h.alias(name) for name, h in hashes.items()]).groupBy(*keys).agg(
         F.array(*[F.coalesce(x, F.lit(0)).bitwiseAND(F.lit(_MOST)) for x in sums]).alias("fingerprint"))
 
@@ -109,15 +110,18 @@ def edited_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first follows the last.  Returns one row per input row: ``id``, ``place``
     (1, 2, ... among the rows that share an id, by text), ``next_id``, ``text``
     and ``edited``.  NULL texts are empty.  The next id's first text counts; a
-    row without an id has an empty one.
+    row without an id has an empty one.  Whole texts are shuffled once; of the
+    next document only the part that the copy needs travels.
     """
     prepare(docs.sparkSession)
-    place = F.row_number().over(Window.partitionBy("id").orderBy("text"))
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")) \
-        .withColumn("place", place)
-    following = rows.where("place = 1").select(F.col("id").alias("next_id"), F.col("text").alias("next_text"))
     half = F.floor(F.length("text") / 2).cast("int")
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    most = rows.groupBy("id").agg(F.max(half).alias("most"))
+    needs = written(next_ids(docs, id_col).join(most, "id"), "next_ids")
+    by_text = Window.partitionBy("id").orderBy("text")
+    rows = rows.withColumns({"place": F.row_number().over(by_text), "before": F.lag(F.lit(1)).over(by_text)})
+    starts = (rows.where("before is null").withColumnRenamed("id", "next_id").join(needs, "next_id")
+              .select("id", "next_id", F.substr("text", F.lit(1), F.col("most")).alias("next_start")))
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half),
-                      F.substr(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    return (rows.join(written(next_ids(docs, id_col), "next_ids"), "id", "left").join(following, "next_id", "left")
-            .select("id", "place", "next_id", "text", edited.alias("edited")))
+                      F.substr(F.coalesce("next_start", F.lit("")), F.lit(1), half))
+    return rows.join(starts, "id", "left").select("id", "place", "next_id", "text", edited.alias("edited"))

@@ -59,15 +59,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how like it is to an edited copy and to the next document."""
     copies = fingerprints.edited_copies(corpus_table(spark, folder, "documents"))
     both = F.array(F.struct(F.lit("own").alias("side"), "text"), F.struct(F.lit("edited").alias("side"), F.col("edited").alias("text")))
-    keys = ["id", "place", "next_id", "n_chars", "edited_sha256", "side"]
+    keys = ["id", "place", "next_id", "n_chars", "edited_sha256"]
     sides = copies.select("id", "place", "next_id", F.length("text").cast("long").alias("n_chars"),
                           F.sha2("edited", 256).alias("edited_sha256"), F.inline(both))
-    prints = written(fingerprints.fingerprints(sides, keys), "fingerprints")
-    own = prints.where("side = 'own'").select("id", "place", "fingerprint")
-    edited = prints.where("side = 'edited'").withColumnRenamed("fingerprint", "edited_fingerprint")
-    following = own.where("place = 1").select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    same = own["id"].eqNullSafe(edited["id"]) & (own["place"] == edited["place"])
-    found = edited.join(own, same).drop(own["id"], own["place"]).join(following, "next_id", "left")
+    prints = fingerprints.fingerprints(sides, [*keys, "side"]).groupBy(*keys).agg(*[
+        F.max(F.when(F.col("side") == side, F.col("fingerprint"))).alias(name)
+        for side, name in (("own", "fingerprint"), ("edited", "edited_fingerprint"))])
+    prints = written(prints, "fingerprints")
+    following = prints.where("place = 1").select(F.col("id").alias("next_id"),
+                                                 F.col("fingerprint").alias("next_fingerprint"))
+    found = prints.join(following, "next_id", "left")
     near = {f"near_{name}": fingerprints.likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint"))
             for name in ("edited", "next")}
     shown = {c: fingerprints.as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")}
