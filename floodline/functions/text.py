@@ -45,3 +45,8 @@ def match_kind(name: Column, text: str) -> Column:
     return (F.when(n == F.lit(text), F.lit("exact"))
             .when(n.rlike(pattern), F.lit("word"))
             .otherwise(F.lit("substring")))
+
+
+def utc_date(instant: str) -> Column:
+    """The UTC calendar date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(instant)) / F.lit(86_400_000_000)).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodline.functions.projection import with_projection
-from floodline.functions.text import contains_lower
+from floodline.functions.text import contains_lower, utc_date
 from floodline.plans.portfolio import BRAND_TEXT, CATEGORY, COUNTRY, portfolio_filter, select_portfolio
 from floodline.sources.tables import materialize_table
 from floodline.sources.wkb import with_point
@@ -112,14 +112,20 @@ def median_second(revisions: DataFrame, accuracy: int = 1_000_000) -> dt.datetim
                 break
     mid = (values[0] + values[1]) / 2.0
     seconds = int(mid // 1_000_000)
-    return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc)
 
 
 def places_as_of(revisions: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Each place's state at ``as_of`` (UTC): its last revision by (valid_from, version, revision_id)."""
+    """Each place's state at ``as_of``: its last revision by (valid_from, version, revision_id).
+
+    A moment without a time zone is in UTC.  The default is the feed's median second.
+    """
     if as_of is None:
         as_of = median_second(revisions)
-    dd = deduplicated(revisions).where(F.col("valid_from") <= F.lit(as_of).cast("timestamp"))
+    elif as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    micros = None if as_of is None else (as_of - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    dd = deduplicated(revisions).where(F.unix_micros("valid_from") <= F.lit(micros).cast("long"))
     best = dd.groupBy("place_id").agg(F.max(F.struct(
         "valid_from", "version", "revision_id", "change_type", "primary_name",
         "operating_status", "category")).alias("r"))
@@ -209,7 +215,7 @@ def compare_portfolio_to_feed(places: DataFrame, revisions: DataFrame) -> DataFr
     feed_ids = deduplicated(revisions).select(F.col("place_id").alias("id")).distinct()
     expected = select_portfolio(places).select("id", "primary_name", "locality", "postcode") \
         .join(feed_ids, "id", "left_semi")
-    latest = latest_revisions(revisions, exclude_removed=True).where(revision_filter())
+    latest = latest_revisions(revisions).where((F.col("change_type") != "removed") & revision_filter())
     actual = latest.select(F.col("place_id").alias("id"), "primary_name",
                            F.get(F.col("addresses"), 0).getField("locality").alias("locality"),
                            F.get(F.col("addresses"), 0).getField("postcode").alias("postcode"))
@@ -257,15 +263,15 @@ def monthly_exposure_counts(revisions: DataFrame, water: DataFrame, name: str =
     tagged = pts.join(near, "pid", "left")
     # month m is held when its end, the first instant of month m+1, lies in
     # (valid_from, next]: from the month of valid_from to the month before next
-    bounds = dd.agg(F.trunc(F.min("valid_from"), "month").alias("m0"),
-                    F.trunc(F.max("valid_from"), "month").alias("m1")).first()
+    bounds = dd.select(utc_date("valid_from").alias("day")).agg(
+        F.trunc(F.min("day"), "month").alias("m0"), F.trunc(F.max("day"), "month").alias("m1")).first()
     if bounds is None or bounds["m0"] is None:
         return revisions.sparkSession.createDataFrame([], "month date, portfolio bigint, exposed bigint")
     m0, m1 = F.lit(bounds["m0"]), F.lit(bounds["m1"])
     months = revisions.sparkSession.range(1).select(
         F.explode(F.sequence(m0, m1, F.expr("interval 1 month"))).alias("month"))
-    first_month = F.trunc(F.col("valid_from"), "month")
-    last_month = F.least(m1, F.coalesce(F.add_months(F.trunc(F.col("_next"), "month"), -1), m1))
+    first_month = F.trunc(utc_date("valid_from"), "month")
+    last_month = F.least(m1, F.coalesce(F.add_months(F.trunc(utc_date("_next"), "month"), -1), m1))
     held = tagged.select(
         "pid", "_near",
         F.explode(F.when(last_month >= first_month,

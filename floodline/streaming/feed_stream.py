@@ -1,31 +1,31 @@
-"""The place change feed read as a stream, merged into Parquet state tables.
-
-Each micro-batch is merged by ``place_id`` into a state table that keeps,
-per place, the revision with the greatest (version, valid_from,
-revision_id) — removals included as tombstones, so a late copy of an older
-version can never resurrect or overwrite a newer state.  Keeping the
-greatest key is idempotent and order-free, which makes the result
-independent of batch boundaries and safe to replay after a restart.
-
-The state table is partitioned by a hash bucket of ``place_id`` (the
-count fixed when the state is created, see ``state_buckets``); a batch
-rewrites only the buckets it touches (dynamic partition overwrite), so the
-cost of a merge follows the batch, not the table.  Progress is recorded in
-the stream's checkpoint folder; a restarted query resumes after the last
-committed batch, and a batch replayed after a crash rewrites the same
-buckets with the same rows.
+"""The place change feed read as a stream, kept as Parquet state tables.
+
+Each micro-batch is reduced to one revision per place, the one with the
+greatest (version, valid_from, revision_id), and written to a folder of its
+own; removals stay as tombstones, so a late copy of an older version can never
+resurrect or overwrite a newer state.  The state is the greatest revision per
+place over all finished folders.  That choice does not depend on the order or
+number of batches, so a batch replayed after a stop changes nothing.
+
+Nothing is ever rewritten in place: a crash leaves at most an unfinished
+folder, which readers pass over.  From time to time the merged state is
+written as a whole, and earlier folders are no longer read, so the cost of
+reading follows the table and the batches since.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodline.functions.text import utc_date
 from floodline.sources.tables import REVISIONS_SCHEMA
 
-BUCKETS = 64
+#: Batches after which the merged state is written as a whole.
+MERGE_EVERY = 50
 ORDER = ["version", "valid_from", "revision_id"]
 
 
@@ -45,91 +45,66 @@ def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int =
     return reader.parquet(feed_path)
 
 
-def _bucket(col: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def finished_folders(spark: SparkSession, state_path: str) -> tuple[list[str], int, int]:
+    """The folders that make up the state, the last batch in them, and the batches since a whole state."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return [], -1, 0
+    found = []
+    for status in fs.listStatus(path):
+        folder = status.getPath()
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            kind, batch, _ = folder.getName().split("-", 2)
+            found.append((int(batch), kind, folder.toString()))
+    whole = max((f for f in found if f[1] == "whole"), default=None)
+    since = [f for f in found if f[1] == "batch" and (whole is None or f[0] > whole[0])]
+    used = since + ([whole] if whole else [])
+    return [f[2] for f in used], max((f[0] for f in used), default=-1), len(since)
 
 
-def state_buckets(spark: SparkSession, state_path: str, buckets: int | None = None) -> int:
-    """The hash-bucket count of the state table at ``state_path``, fixed when it is created.
+def _write_folder(rows: DataFrame, state_path: str, kind: str, batch_id: int) -> None:
+    rows.write.parquet(f"{state_path.rstrip('/')}/{kind}-{batch_id}-{uuid.uuid4().hex}")
 
-    A place's bucket must never change under an existing state, so the
-    count is recorded beside the table (``<state_path>_meta``) on first use
-    and read back on every later run.  A new state gets ``buckets``, or
-    the session's shuffle partition count with ``BUCKETS`` as the floor, so
-    the state on a large cluster is cut as finely as its shuffles.
-    """
-    meta = state_path.rstrip("/") + "_meta"
-    if _exists(spark, meta):
-        return int(spark.read.json(meta).first()["buckets"])
-    if _exists(spark, state_path):
-        return BUCKETS  # a state written before the count was recorded
-    n = int(buckets or max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
-    spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite").json(meta)
-    return n
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """The greatest revision of each place, with all columns."""
+    rest = [c for c in rows.columns if c not in [*ORDER, "place_id"]]
+    best = rows.groupBy("place_id").agg(F.max(F.struct(*ORDER, *rest)).alias("r"))
+    return best.select("place_id", *[F.col(f"r.{c}").alias(c) for c in ORDER + rest])
 
-def merge_latest(batch: DataFrame, state_path: str, payload: list[str],
-                 buckets: int = BUCKETS, enrich: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Merge one batch of revisions into the latest-revision-per-place state at ``state_path``.
 
-    ``payload`` columns (expressions over revision columns, given as
-    names) are kept with the key; ``enrich`` may add derived columns to the
-    batch's winning revisions before they are merged.
-    """
-    spark = batch.sparkSession
-    from floodline.session import checkpoint_dir
-    checkpoint_dir(spark)
-    newest = batch.distinct().groupBy("place_id").agg(
-        F.max(F.struct(*ORDER, "change_type", *payload)).alias("r"))
-    newest = newest.select("place_id", *[F.col(f"r.{c}").alias(c) for c in ORDER + ["change_type"] + payload])
-    if enrich is not None:
-        newest = enrich(newest)
-    newest = newest.withColumn("bucket", _bucket(F.col("place_id"), buckets))
-    cols = [c for c in newest.columns if c != "bucket"]
-    if _exists(spark, state_path):
-        old = spark.read.parquet(state_path).join(newest.select("bucket").distinct(), "bucket", "left_semi")
-        both = old.select(*cols, "bucket").unionByName(newest.select(*cols, "bucket"))
-    else:
-        both = newest.select(*cols, "bucket")
-    rest = [c for c in cols if c not in ORDER + ["place_id"]]
-    merged = both.groupBy("bucket", "place_id").agg(F.max(F.struct(*ORDER, *rest)).alias("r")).select(
-        "place_id", *[F.col(f"r.{c}").alias(c) for c in ORDER + rest], "bucket")
-    # cut the lineage to the files about to be replaced before overwriting them
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
+def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The newest revision of every place seen so far, or None before the first batch."""
+    folders, _, _ = finished_folders(spark, state_path)
+    return _newest(spark.read.parquet(*folders)) if folders else None
 
 
 def run_merge_stream(spark: SparkSession, feed_path: str, state_path: str, checkpoint_path: str,
                      payload: list[str], files_per_batch: int = 1,
                      prepare: Callable[[DataFrame], DataFrame] | None = None,
                      enrich: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Process every available feed file into ``state_path`` and stop (restartable)."""
+    """Process every available feed file into ``state_path`` and stop (restartable).
+
+    ``payload`` names the columns kept beside the key; ``enrich`` may add
+    columns to a batch's newest revisions before they are written.
+    """
     stream = read_feed_stream(spark, feed_path, files_per_batch)
     if prepare is not None:
         stream = prepare(stream)
 
-    buckets = state_buckets(spark, state_path)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, state_path, payload, buckets, enrich=enrich)
+        newest = _newest(batch.select("place_id", *ORDER, "change_type", *payload))
+        _write_folder(newest if enrich is None else enrich(newest), state_path, "batch", batch_id)
+        _, last, since = finished_folders(spark, state_path)
+        if since >= MERGE_EVERY:
+            _write_folder(read_state(spark, state_path), state_path, "whole", last)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    return spark.read.parquet(state_path) if _exists(spark, state_path) else None
-
-
 def current_places_from_revisions(spark: SparkSession, feed_path: str, state_path: str,
                                   checkpoint_path: str, files_per_batch: int = 1) -> DataFrame:
     """Current-state table of places maintained from the feed stream, removals applied."""
@@ -137,7 +112,7 @@ def current_places_from_revisions(spark: SparkSession, feed_path: str, state_pat
         return s.withColumn("locality", F.get(F.col("addresses"), 0).getField("locality"))
     run_merge_stream(spark, feed_path, state_path, checkpoint_path,
                      ["primary_name", "operating_status", "category", "locality"], files_per_batch, prepare)
-    st = _state(spark, state_path)
+    st = read_state(spark, state_path)
     if st is None:
         return spark.createDataFrame([], "place_id string, version int, primary_name string, "
                                          "operating_status string, category string, locality string, "
@@ -166,7 +141,7 @@ def incremental_portfolio(spark: SparkSession, feed_path: str, state_path: str,
     run_merge_stream(spark, feed_path, state_path, checkpoint_path,
                      ["primary_name", "operating_status", "category", "locality", "postcode", "country"],
                      files_per_batch, _portfolio_columns)
-    st = _state(spark, state_path)
+    st = read_state(spark, state_path)
     if st is None:
         return spark.createDataFrame([], "place_id string, primary_name string, operating_status string, "
                                          "locality string, postcode string, version int")
@@ -197,7 +172,7 @@ def stream_river_exposure(spark: SparkSession, feed_path: str, water: DataFrame,
     run_merge_stream(spark, feed_path, state_path, checkpoint_path,
                      ["primary_name", "category", "country", "geometry"], files_per_batch,
                      _portfolio_columns, enrich)
-    st = _state(spark, state_path)
+    st = read_state(spark, state_path)
     if st is None:
         return spark.createDataFrame([], "place_id string, version int, primary_name string, distance_km double")
     return st.where(_matches() & F.col("distance_m").isNotNull()).select(
@@ -205,36 +180,27 @@ def stream_river_exposure(spark: SparkSession, feed_path: str, water: DataFrame,
 
 
 def daily_change_counts(spark: SparkSession, feed_path: str, state_path: str, checkpoint_path: str,
-                        files_per_batch: int = 1, arrival_delay: str = "7 days") -> DataFrame:
+                        files_per_batch: int = 1) -> DataFrame:
     """Changes and distinct places per UTC day of ``valid_from`` and change type, from the stream.
 
-    Copies are dropped in the stream within a watermark on arrival time
-    (copies share their arrival instant); each batch then merges its
-    (day, change_type, revision, place) rows into a day-partitioned table,
-    so late revisions update their own day whenever they arrive.
+    Each batch writes the revisions it brings.  Copies fall together when the
+    days are counted, so a revision counts once however late it or its copy
+    arrives.
     """
-    stream = read_feed_stream(spark, feed_path, files_per_batch) \
-        .withWatermark("ingested_at", arrival_delay).dropDuplicatesWithinWatermark(["revision_id"])
+    stream = read_feed_stream(spark, feed_path, files_per_batch)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        from floodline.session import checkpoint_dir
-        checkpoint_dir(spark)
-        rows = batch.select(F.to_date("valid_from").alias("day"), "change_type", "revision_id", "place_id")
-        if _exists(spark, state_path):
-            old = spark.read.parquet(state_path).join(rows.select("day").distinct(), "day", "left_semi")
-            rows = old.select(*rows.columns).unionByName(rows)
-        merged = rows.distinct().checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(state_path))
+        rows = batch.select(utc_date("valid_from").alias("day"), "change_type", "revision_id", "place_id")
+        _write_folder(rows.distinct(), state_path, "batch", batch_id)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if not _exists(spark, state_path):
+    folders, _, _ = finished_folders(spark, state_path)
+    if not folders:
         return spark.createDataFrame([], "day date, change_type string, changes bigint, places bigint")
-    seen = spark.read.parquet(state_path)
-    return seen.groupBy("day", "change_type").agg(F.countDistinct("revision_id").alias("changes"),
-                                                  F.countDistinct("place_id").alias("places"))
+    return spark.read.parquet(*folders).groupBy("day", "change_type").agg(
+        F.countDistinct("revision_id").alias("changes"), F.countDistinct("place_id").alias("places"))
 
 
 # Reference SQL (DuckDB dialect, lists 1-based) for the final state over the whole

@@ -69,17 +69,68 @@ def test_incremental_portfolio_is_independent_of_batch_split(spark, data_root):
     assert results[0] == results[1]
 
 
-def test_state_bucket_count_is_fixed_at_creation(spark):
-    state = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "state")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+def test_unfinished_batches_and_replays_change_nothing(spark, data_root):
+    revisions = _revisions(spark, data_root)
+    base = tempfile.mkdtemp(prefix="crash-")
+    feed_dir, state, ckpt = (os.path.join(base, n) for n in ("feed", "state", "ckpt"))
+    revisions.coalesce(1).write.parquet(feed_dir)
+    expected = _rows(feed_stream.current_places_from_revisions(spark, feed_dir, state, ckpt))
+    # a stop while a batch was being written leaves a folder without its mark
+    left = os.path.join(state, "batch-7-0")
+    feed_stream.read_state(spark, state).withColumn("version", F.lit(99)).write.parquet(left)
+    os.remove(os.path.join(left, "_SUCCESS"))
+    # a new checkpoint makes the stream bring the whole feed again
+    again = feed_stream.current_places_from_revisions(spark, feed_dir, state, ckpt + "2")
+    assert _rows(again) == expected == _rows(feed.current_places(revisions))
+
+
+def test_merged_state_replaces_earlier_batches(spark, data_root, monkeypatch):
+    monkeypatch.setattr(feed_stream, "MERGE_EVERY", 2)
+    revisions = _revisions(spark, data_root)
+    base = tempfile.mkdtemp(prefix="merge-")
+    feed_dir, state = os.path.join(base, "feed"), os.path.join(base, "state")
+    for part in _split_feed(revisions, 5):
+        part.coalesce(1).write.mode("append").parquet(feed_dir)
+    got = feed_stream.current_places_from_revisions(spark, feed_dir, state, os.path.join(base, "ckpt"))
+    assert _rows(got) == _rows(feed.current_places(revisions))
+    folders, last, since = feed_stream.finished_folders(spark, state)
+    assert (len(folders), last, since) == (2, 4, 1)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_daily_counts_keep_late_files_in_any_time_zone(spark, data_root, zone):
+    revisions = _revisions(spark, data_root)
+    base = tempfile.mkdtemp(prefix="late-")
+    feed_dir = os.path.join(base, "feed")
+    for part in reversed(_split_feed(revisions)):  # the newest arrive first
+        part.coalesce(1).write.mode("append").parquet(feed_dir)
+    before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "300")
-        first = feed_stream.state_buckets(spark, state)
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-        assert first == 300
-        assert feed_stream.state_buckets(spark, state) == 300
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = _rows(feed_stream.daily_change_counts(spark, feed_dir, os.path.join(base, "state"),
+                                                    os.path.join(base, "ckpt")))
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.session.timeZone", before)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW place_revisions AS SELECT * FROM read_parquet('{feed_dir}/*.parquet')")
+    assert got == sorted(con.execute(feed_stream.DAILY_CHANGE_COUNTS_SQL).fetchall())
+
+
+def test_portfolio_comparison_reads_removed_places_as_gone(spark, data_root):
+    """A removed portfolio place is missing from the feed's portfolio, even if an older revision matched."""
+    folder = os.path.join(data_root, "odd")
+    places, revisions = read_table(spark, folder, "places"), _revisions(spark, data_root)
+    inside = feed.latest_revisions(revisions).where((F.col("change_type") != "removed") & feed.revision_filter())
+    known = places.select(F.col("id").alias("place_id"))
+    gone = inside.join(known, "place_id", "left_semi").orderBy("place_id").limit(1)
+    removal = gone.withColumns({"version": F.col("version") + 1, "revision_id": F.lit(10**12),
+                                "change_type": F.lit("removed")}).select(*revisions.columns)
+    place = gone.first()["place_id"]
+    before = {r["id"] for r in feed.compare_portfolio_to_feed(places, revisions).where("side = 'missing'").collect()}
+    after = {r["id"] for r in feed.compare_portfolio_to_feed(places, revisions.union(removal))
+             .where("side = 'missing'").collect()}
+    assert after - before == {place}
 
 
 @pytest.mark.parametrize("job,sql", [
