@@ -58,9 +58,9 @@ def _crosses(px, py, a, b) -> Column:
 
 
 def _ring_edges(ring: Column, fn) -> Column:
-    """Apply ``fn(a, b)`` to every edge of a ring, closing it implicitly."""
+    """Apply ``fn(a, b)`` to every edge of a ring, closing it implicitly; an empty ring has none."""
     n = F.size(ring)
-    return F.transform(F.sequence(F.lit(0), n - 1),
+    return F.transform(F.slice(F.sequence(F.lit(0), n), F.lit(1), n),
                        lambda i: fn(F.get(ring, i), F.get(ring, (i + 1) % n)))
 
 

@@ -51,8 +51,9 @@ def coverage_area(places: DataFrame, radius: float = 1000.0, cell: float = 100.0
     near = F.hypot((F.col("i") + 0.5) * c - F.col("x_7794"), (F.col("j") + 0.5) * c - F.col("y_7794")) <= r
     covered = cells.where(near).select("locality", "i", "j").distinct() \
         .groupBy("locality").agg(F.count(F.lit(1)).alias("cells"))
-    return props.join(covered, "locality", "left").select(
-        "locality", "properties", F.coalesce("cells", F.lit(0)).alias("cells"),
+    same = props["locality"].eqNullSafe(covered["locality"])  # properties without a locality are a group
+    return props.join(covered, same, "left").select(
+        props["locality"], "properties", F.coalesce("cells", F.lit(0)).alias("cells"),
         (F.coalesce("cells", F.lit(0)) * (c * c) / 1e6).alias("area_km2"))
 
 

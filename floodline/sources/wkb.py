@@ -265,7 +265,7 @@ def _decode_batch(values: list) -> pa.StructArray:
         except _Truncated:
             state = "truncated"
         except (_Unsupported, struct.error, ValueError):
-            state = "unsupported"
+            state = "truncated"
         if state != "ok":
             out.rollback(mark)
         status.append(state)
@@ -370,7 +370,7 @@ def decode_geometry(df: DataFrame, wkb_col: str = "geometry", out_col: str = "ge
 
     ``parts`` holds one entry per point, line or polygon member, each with
     its rings of ``(x, y)`` vertices as stored; ``status`` is ``null``,
-    ``truncated``, ``unsupported`` or ``ok``.  Runs on executors, one Arrow
+    ``truncated`` (unreadable for any reason) or ``ok``.  Runs on executors, one Arrow
     batch at a time; select only the columns a query needs before calling.
     """
     from floodline.session import ship_package
