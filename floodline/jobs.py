@@ -81,6 +81,10 @@ def write_places_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- summaries ------------------------------------------------------------
 
+def distribution_by_chosen_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return summ.distribution_by_levels(_places(spark, folder))
+
+
 def distribution_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return summ.distribution_by_area(_places(spark, folder))
 
@@ -272,6 +276,10 @@ def exposure_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                     scratch_path(spark, "exposure_refresh"))
 
 
+def saved_portfolio_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return exp.saved_portfolio_exposure(build_portfolio(spark, folder), _water(spark, folder), _buildings(spark, folder))
+
+
 # --- buildings and places ---------------------------------------------------
 
 def places_in_buildings(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,6 +373,10 @@ def _stream_paths(spark, job):
     return f"{base}/state", f"{base}/checkpoint"
 
 
+def exposure_history_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.exposure_history_by_month(_revisions(spark, folder), _water(spark, folder))
+
+
 def current_places_from_revisions(spark: SparkSession, folder: str) -> DataFrame:
     state, ckpt = _stream_paths(spark, "current_places")
     return feed_stream.current_places_from_revisions(spark, _feed_path(spark, folder), state, ckpt)

@@ -62,16 +62,20 @@ def portfolio_points(places: DataFrame) -> DataFrame:
         .withColumn("px", F.col("x_7794")).withColumn("py", F.col("y_7794"))
 
 
+def properties_near_river(portfolio: DataFrame, water: DataFrame, name: str = RIVER_NAME,
+                          radius: float = RIVER_RADIUS_M) -> DataFrame:
+    """Properties of a portfolio, selected or saved earlier, within ``radius`` metres of the river."""
+    pts = portfolio.select(F.col("id").alias("pid"), F.col("x_7794").alias("px"), F.col("y_7794").alias("py"),
+                           "primary_name", "building_street", "locality", "postcode")
+    return river_distances(pts, water, radius, name).select(
+        F.col("pid").alias("id"), "primary_name", "building_street", "locality", "postcode",
+        distance_km(F.col("distance")).alias("distance_km"))
+
+
 def river_exposure(places: DataFrame, water: DataFrame, name: str = RIVER_NAME,
                    radius: float = RIVER_RADIUS_M) -> DataFrame:
     """Portfolio properties within ``radius`` metres of the river, nearest first."""
-    pts = portfolio_points(places).select("pid", "px", "py", "primary_name", "building_street",
-                                          "locality", "postcode")
-    near = river_distances(pts, water, radius, name)
-    return near.select(
-        F.col("pid").alias("id"), "primary_name", "building_street", "locality", "postcode",
-        distance_km(F.col("distance")).alias("distance_km"),
-    ).orderBy("distance_km", "id")
+    return properties_near_river(select_portfolio(places), water, name, radius).orderBy("distance_km", "id")
 
 
 def buildings_for_join(buildings: DataFrame) -> DataFrame:
@@ -87,18 +91,33 @@ def buildings_for_join(buildings: DataFrame) -> DataFrame:
     )
 
 
-def _at_risk(places: DataFrame, water: DataFrame, name: str, radius: float) -> DataFrame:
-    pts = portfolio_points(places).select("pid", "px", "py", "lon", "lat", "primary_name",
-                                          "building_street", "locality")
-    return river_distances(pts, water, radius, name)
+def properties_in_buildings(portfolio: DataFrame, water: DataFrame, buildings: DataFrame,
+                            name: str = RIVER_NAME, radius: float = BUILDING_RADIUS_M,
+                            how: str = "inner") -> DataFrame:
+    """Properties of a portfolio within ``radius`` of the river, with the footprints that contain them."""
+    pts = portfolio.select(F.col("id").alias("pid"), F.col("x_7794").alias("px"), F.col("y_7794").alias("py"),
+                           "lon", "lat", "primary_name", "building_street", "locality", "postcode")
+    at_risk = river_distances(pts, water, radius, name).drop("river")
+    return footprint_join(at_risk, buildings_for_join(buildings), "pid", how=how)
 
 
 def building_matches(places: DataFrame, water: DataFrame, buildings: DataFrame,
                      name: str = RIVER_NAME, radius: float = BUILDING_RADIUS_M,
                      how: str = "inner") -> DataFrame:
     """Properties within ``radius`` of the river paired with the footprints containing them."""
-    at_risk = _at_risk(places, water, name, radius).drop("river")
-    return footprint_join(at_risk, buildings_for_join(buildings), "pid", how=how)
+    return properties_in_buildings(select_portfolio(places), water, buildings, name, radius, how)
+
+
+def labelled_buildings(pairs: DataFrame, *more: str) -> DataFrame:
+    """Pairs of property and building with the columns that readers of the exposure see."""
+    return pairs.select(
+        F.col("pid").alias("property_id"),
+        F.col("primary_name").alias("property_name"),
+        "building_street", "locality",
+        distance_km(F.col("distance")).alias("distance_km"),
+        "building_id", "num_floors_underground", "num_floors", "height",
+        height_band(F.col("height")).alias("height_less_than_10m"), *more,
+    )
 
 
 def building_exposure(places: DataFrame, water: DataFrame, buildings: DataFrame,
@@ -109,16 +128,25 @@ def building_exposure(places: DataFrame, water: DataFrame, buildings: DataFrame,
     With ``keep_unmatched`` a property that no footprint contains appears
     once with NULL building columns and the label 'unknown'.
     """
-    pairs = building_matches(places, water, buildings, name, radius,
-                             how="left" if keep_unmatched else "inner")
-    return pairs.select(
-        F.col("pid").alias("property_id"),
-        F.col("primary_name").alias("property_name"),
-        "building_street", "locality",
-        distance_km(F.col("distance")).alias("distance_km"),
-        "building_id", "num_floors_underground", "num_floors", "height",
-        height_band(F.col("height")).alias("height_less_than_10m"),
-    )
+    return labelled_buildings(building_matches(places, water, buildings, name, radius,
+                                               how="left" if keep_unmatched else "inner"))
+
+
+def saved_portfolio_exposure(portfolio: DataFrame, water: DataFrame, buildings: DataFrame, name: str = RIVER_NAME,
+                             river_radius: float = RIVER_RADIUS_M,
+                             building_radius: float = BUILDING_RADIUS_M) -> DataFrame:
+    """Both exposure questions answered from a saved portfolio table, for any river and radii.
+
+    ``question`` is 'river' for a property within ``river_radius``, and 'building'
+    for a property within ``building_radius`` and a footprint that contains it.
+    """
+    river = properties_near_river(portfolio, water, name, river_radius).withColumnRenamed("id", "property_id")
+    pairs = properties_in_buildings(portfolio, water, buildings, name, building_radius)
+    inside = labelled_buildings(pairs, "postcode").withColumnRenamed("property_name", "primary_name")
+    columns = ["question", "property_id", "primary_name", "building_street", "locality", "postcode", "distance_km",
+               "building_id", "num_floors_underground", "num_floors", "height", "height_less_than_10m"]
+    return inside.withColumn("question", F.lit("building")).select(columns).unionByName(
+        river.withColumn("question", F.lit("river")), allowMissingColumns=True).select(columns)
 
 
 def named_rivers(water: DataFrame) -> DataFrame:

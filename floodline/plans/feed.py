@@ -241,48 +241,66 @@ def moved_places(revisions: DataFrame, threshold_m: float = 50.0) -> DataFrame:
         "place_id", "from_version", F.col("version").alias("to_version"), "revision_id", "moved_m")
 
 
-def monthly_exposure_counts(revisions: DataFrame, water: DataFrame, name: str = "Tevere",
-                            radius: float = 10_000.0) -> DataFrame:
-    """Portfolio-matching places, and those near the river, at the end of every feed month.
+def _months_held(revisions: DataFrame, water: DataFrame, name: str, radius: float):
+    """Portfolio-matching places at every month's end, whether near the river, and the feed's months.
 
     Each revision holds from its valid_from until the next revision of the
-    place (in (valid_from, version, revision_id) order); it is counted in
-    every month whose end instant falls inside that span.  The distance is
-    computed once per matching revision, not once per month.
+    place (in (valid_from, version, revision_id) order); it counts in every
+    month whose end instant falls inside that span.  The distance is computed
+    once per matching revision, not once per month.
     """
     from floodline.plans.exposure import river_distances
     dd = deduplicated(revisions)
     key = Window.partitionBy("place_id").orderBy("valid_from", "version", "revision_id")
     spans = dd.withColumn("_next", F.lead("valid_from").over(key))
     matching = spans.where((F.col("change_type") != "removed") & revision_filter()) \
-        .select("revision_id", "valid_from", "_next", "geometry")
+        .select("revision_id", "place_id", "valid_from", "_next", "geometry")
     pts = with_projection(with_point(matching, "geometry"), "lon", "lat", "px", "py") \
-        .select(F.col("revision_id").alias("pid"), "px", "py", "valid_from", "_next")
+        .select(F.col("revision_id").alias("pid"), "place_id", "px", "py", "valid_from", "_next")
     near = river_distances(pts.select("pid", "px", "py"), water, radius, name) \
-        .select("pid", F.lit(1).alias("_near"))
+        .select("pid", F.lit(1).alias("near"))
     tagged = pts.join(near, "pid", "left")
     # month m is held when its end, the first instant of month m+1, lies in
     # (valid_from, next]: from the month of valid_from to the month before next
     bounds = dd.select(utc_date("valid_from").alias("day")).agg(
         F.trunc(F.min("day"), "month").alias("m0"), F.trunc(F.max("day"), "month").alias("m1")).first()
-    if bounds is None or bounds["m0"] is None:
+    last = F.lit(bounds["m1"]).cast("date")
+    first_month = F.trunc(utc_date("valid_from"), "month")
+    last_month = F.least(last, F.coalesce(F.add_months(F.trunc(utc_date("_next"), "month"), -1), last))
+    held = tagged.select("place_id", "near", F.explode(F.when(
+        last_month >= first_month,
+        F.sequence(first_month, last_month, F.expr("interval 1 month")))).alias("month"))
+    return held, bounds["m0"], bounds["m1"]
+
+
+def monthly_exposure_counts(revisions: DataFrame, water: DataFrame, name: str = "Tevere",
+                            radius: float = 10_000.0) -> DataFrame:
+    """Portfolio-matching places, and those near the river, at the end of every feed month."""
+    held, first, last = _months_held(revisions, water, name, radius)
+    if first is None:
         return revisions.sparkSession.createDataFrame([], "month date, portfolio bigint, exposed bigint")
-    m0, m1 = F.lit(bounds["m0"]), F.lit(bounds["m1"])
     months = revisions.sparkSession.range(1).select(
-        F.explode(F.sequence(m0, m1, F.expr("interval 1 month"))).alias("month"))
-    first_month = F.trunc(utc_date("valid_from"), "month")
-    last_month = F.least(m1, F.coalesce(F.add_months(F.trunc(utc_date("_next"), "month"), -1), m1))
-    held = tagged.select(
-        "pid", "_near",
-        F.explode(F.when(last_month >= first_month,
-                         F.sequence(first_month, last_month, F.expr("interval 1 month")))).alias("month"))
-    counts = held.groupBy("month").agg(F.count(F.lit(1)).alias("portfolio"),
-                                       F.count("_near").alias("exposed"))
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month"))
+    counts = held.groupBy("month").agg(F.count(F.lit(1)).alias("portfolio"), F.count("near").alias("exposed"))
     return months.join(counts, "month", "left").select(
         "month", F.coalesce("portfolio", F.lit(0)).cast("bigint").alias("portfolio"),
         F.coalesce("exposed", F.lit(0)).cast("bigint").alias("exposed"))
 
 
+def exposure_history_by_month(revisions: DataFrame, water: DataFrame, name: str = "Tevere",
+                              radius: float = 10_000.0) -> DataFrame:
+    """Places that came within ``radius`` of the river, or ceased to be, since the end of the month before."""
+    held, _, last = _months_held(revisions, water, name, radius)
+    by_month = Window.partitionBy("place_id").orderBy("month")
+    exposed = held.where("near is not null").select(
+        "place_id", "month", F.add_months("month", 1).alias("following"),
+        F.lag("month").over(by_month).alias("before"), F.lead("month").over(by_month).alias("after"))
+    entered = exposed.where(~F.col("before").eqNullSafe(F.add_months("month", -1))) \
+        .select("month", "place_id", F.lit("entered").alias("movement"))
+    left = exposed.where(~F.col("after").eqNullSafe(F.col("following")) & (F.col("following") <= F.lit(last).cast("date")))
+    return entered.unionByName(left.select(F.col("following").alias("month"), "place_id", F.lit("left").alias("movement")))
+
+
 # Reference SQL (DuckDB dialect) over a view named ``place_revisions``.
 
 REVISION_DELIVERY_COUNTS_SQL = """

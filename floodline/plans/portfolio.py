@@ -77,7 +77,7 @@ def scan_places(places: DataFrame) -> DataFrame:
         "id",
         F.col("names.primary").alias("primary_name"),
         F.col("categories.primary").alias("category"),
-        F.coalesce(F.size(F.col("categories.alternate")), F.lit(0)).cast("int").alias("alternate_count"),
+        F.coalesce(F.array_size(F.col("categories.alternate")), F.lit(0)).cast("int").alias("alternate_count"),
         "basic_category", "operating_status", "confidence", "version",
     )
 
@@ -91,7 +91,7 @@ def flatten_place_addresses(places: DataFrame) -> DataFrame:
         first_address("region").alias("region"),
         first_address("postcode").alias("postcode"),
         first_address("country").alias("country"),
-        F.coalesce(F.size("addresses"), F.lit(0)).cast("int").alias("address_count"),
+        F.coalesce(F.array_size("addresses"), F.lit(0)).cast("int").alias("address_count"),
     )
 
 

@@ -11,14 +11,9 @@ computed from the written copy, so the place filter and projection run once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from floodline.plans.exposure import (
-    building_exposure, distance_km, river_distances, buildings_for_join,
-)
+from floodline.plans.exposure import labelled_buildings, properties_in_buildings, properties_near_river
 from floodline.plans.portfolio import select_portfolio
-from floodline.operators.spatial_join import footprint_join
-from floodline.functions.geometry import height_band
 from floodline.sources.tables import repoint_table
 
 NAMESPACE = "exposure"
@@ -29,26 +24,6 @@ def ensure_namespace(spark: SparkSession, namespace: str, base: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{base}/{namespace}.db'")
 
 
-def _river_exposure_from(portfolio: DataFrame, water: DataFrame) -> DataFrame:
-    pts = portfolio.select(F.col("id").alias("pid"), F.col("x_7794").alias("px"), F.col("y_7794").alias("py"),
-                           "primary_name", "building_street", "locality", "postcode")
-    near = river_distances(pts, water, 10_000.0)
-    return near.select(F.col("pid").alias("id"), "primary_name", "building_street", "locality", "postcode",
-                       distance_km(F.col("distance")).alias("distance_km"))
-
-
-def _building_exposure_from(portfolio: DataFrame, water: DataFrame, buildings: DataFrame) -> DataFrame:
-    pts = portfolio.select(F.col("id").alias("pid"), F.col("x_7794").alias("px"), F.col("y_7794").alias("py"),
-                           "lon", "lat", "primary_name", "building_street", "locality")
-    at_risk = river_distances(pts, water, 2_000.0).drop("river")
-    pairs = footprint_join(at_risk, buildings_for_join(buildings), "pid")
-    return pairs.select(
-        F.col("pid").alias("property_id"), F.col("primary_name").alias("property_name"),
-        "building_street", "locality", distance_km(F.col("distance")).alias("distance_km"),
-        "building_id", "num_floors_underground", "num_floors", "height",
-        height_band(F.col("height")).alias("height_less_than_10m"))
-
-
 def exposure_refresh(places: DataFrame, water: DataFrame, buildings: DataFrame, base: str,
                      namespace: str = NAMESPACE) -> DataFrame:
     """Write portfolio, river_exposure and building_exposure under ``base`` and publish them.
@@ -60,13 +35,11 @@ def exposure_refresh(places: DataFrame, water: DataFrame, buildings: DataFrame,
     paths = {t: f"{base}/{t}" for t in ("portfolio", "river_exposure", "building_exposure")}
     select_portfolio(places).write.mode("overwrite").parquet(paths["portfolio"])
     written = spark.read.parquet(paths["portfolio"])
-    _river_exposure_from(written, water).write.mode("overwrite").parquet(paths["river_exposure"])
-    _building_exposure_from(written, water, buildings).write.mode("overwrite").parquet(paths["building_exposure"])
+    properties_near_river(written, water).write.mode("overwrite").parquet(paths["river_exposure"])
+    labelled_buildings(properties_in_buildings(written, water, buildings)).write.mode("overwrite").parquet(paths["building_exposure"])
     counts = []
     for table, path in paths.items():
         published = repoint_table(spark, f"{namespace}.{table}", path)
         counts.append((table, published.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
-
-__all__ = ["NAMESPACE", "ensure_namespace", "exposure_refresh", "building_exposure"]

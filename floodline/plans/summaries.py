@@ -16,15 +16,28 @@ from floodline.functions.text import contains_lower, match_kind, normalise_name
 from floodline.plans.portfolio import BRAND_TEXT, first_address, select_portfolio, with_coordinates
 
 
+AREA_LEVELS = ("country", "region", "locality", "postcode")
+
+
+def distribution_by_levels(places: DataFrame, levels: tuple[str, ...] = AREA_LEVELS) -> DataFrame:
+    """Portfolio counts by the area levels chosen, in their order, with subtotals and a grand total.
+
+    ``level`` says how many of them a row is counted by; the columns of other
+    levels are NULL.  A missing value within those counts as a value.
+    """
+    if len(set(levels)) != len(levels) or not set(levels) <= set(AREA_LEVELS):
+        raise ValueError(f"levels must be a choice of {AREA_LEVELS} without repeats, not {levels}")
+    rolled = select_portfolio(places).select(*levels).rollup(*levels).agg(
+        F.count(F.lit(1)).alias("properties"),
+        *[F.grouping(c).alias(f"all_{c}") for c in levels])
+    level = sum((1 - F.col(f"all_{c}") for c in levels), F.lit(0)).cast("int")
+    return rolled.select(*[F.col(c) if c in levels else F.lit(None).cast("string").alias(c) for c in AREA_LEVELS],
+                         level.alias("level"), "properties")
+
+
 def distribution_by_area(places: DataFrame) -> DataFrame:
     """Portfolio counts per (country, region, locality) with subtotals and a grand total."""
-    p = select_portfolio(places).select("country", "region", "locality")
-    out = p.rollup("country", "region", "locality").agg(
-        F.count(F.lit(1)).alias("properties"),
-        F.grouping("country").alias("_gc"), F.grouping("region").alias("_gr"),
-        F.grouping("locality").alias("_gl"))
-    level = (F.lit(3) - F.col("_gc") - F.col("_gr") - F.col("_gl")).cast("int")
-    return out.select("country", "region", "locality", level.alias("level"), "properties")
+    return distribution_by_levels(places, ("country", "region", "locality")).drop("postcode")
 
 
 def status_by_category(places: DataFrame) -> DataFrame:
