@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodline.llm.tables import prepare, written
-from floodline.llm.words import _PLACE, mix, shingle_sets
+from floodline.llm.words import PLACE, mix, shingle_sets
 from floodline.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -65,11 +65,11 @@ def _sketch(size: int, bands: int, band_bins: int):
             minima = signatures([sets[k] for k in some], bands * band_bins)
             keys = np.zeros((len(some), bands), np.uint64)
             for k in range(band_bins):
-                keys += minima[:, k::band_bins] * _PLACE[k]
-            keys = mix(keys + np.arange(bands, dtype=np.uint64) * _PLACE[band_bins]).view(np.int64)
+                keys += minima[:, k::band_bins] * PLACE[k]
+            keys = mix(keys + np.arange(bands, dtype=np.uint64) * PLACE[band_bins]).view(np.int64)
             set_keys, buckets = [None] * len(sets), [None] * len(sets)
             for row, k in enumerate(some):
-                halves = [mix(sets[k]).sum(dtype=np.uint64), mix(sets[k] ^ _PLACE[9]).sum(dtype=np.uint64)]
+                halves = [mix(sets[k]).sum(dtype=np.uint64), mix(sets[k] ^ PLACE[9]).sum(dtype=np.uint64)]
                 set_keys[k] = np.array(halves, np.uint64).tobytes()
                 buckets[k] = keys[row]
             yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ _BYTE_VALUE = _RNG.integers(1, 2**64, 256, dtype=np.uint64, endpoint=False)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]  # A-Z count as a-z
 _STEP = 0x9E3779B97F4A7C15
 _STEP_BACK = pow(_STEP, -1, 2**64)
-_PLACE = _RNG.integers(1, 2**64, 64, dtype=np.uint64, endpoint=False) | np.uint64(1)
+PLACE = _RNG.integers(1, 2**64, 64, dtype=np.uint64, endpoint=False) | np.uint64(1)
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -95,7 +95,7 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     """A hash per run of ``size`` words."""
     out = np.full(max(0, len(words) - size + 1), size, np.uint64)
     for k in range(size if len(out) else 0):
-        out += words[k:len(words) - size + 1 + k] * _PLACE[k]
+        out += words[k:len(words) - size + 1 + k] * PLACE[k]
     return mix(out)
 
 
