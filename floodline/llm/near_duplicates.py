@@ -7,11 +7,14 @@ the smallest shingle of each bin; an empty bin borrows from a bin that a fixed
 random probe order names (optimal densification), so short texts get complete
 signatures as well.  Bands of bins are the bucket keys.
 
-A bucket's members are compared with one centre only, never with each other:
-the class that meets most others over all its buckets.  The unedited original
-of a family of copies has that place, so every copy still meets the text it
-is closest to, and the number of candidate pairs stays linear in the bucket.
-Each candidate pair is confirmed on the full shingle sets.
+A bucket's members are compared with centres only, never all with each other,
+so the number of candidate pairs stays linear in the bucket.  The first centre
+is the class that meets most others over all its buckets: the unedited
+original of a family of copies has that place.  A family whose original is
+missing may hang together only by links between copies.  Buckets that still
+hold several groups therefore get further centres, drawn anew in every round,
+until a round finds no link between groups.  Pairs whose signatures differ far
+too much are dropped, all others are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +33,11 @@ from floodline.operators.components import connected_components
 SHINGLE_WORDS = 5
 BANDS = 30
 BAND_BINS = 5
+#: Centres that a bucket gets in each round after the first.
+CENTRES = 8
+#: A pair is dropped unread if its signatures agree in so many percent of the bins less than a link needs.
+#: That is more than five standard deviations of the estimate.
+SLACK = 20
 
 
 def _probe_order(bins: int) -> np.ndarray:
@@ -67,15 +75,17 @@ def _sketch(size: int, bands: int, band_bins: int):
             for k in range(band_bins):
                 keys += minima[:, k::band_bins] * PLACE[k]
             keys = mix(keys + np.arange(bands, dtype=np.uint64) * PLACE[band_bins]).view(np.int64)
-            set_keys, buckets = [None] * len(sets), [None] * len(sets)
+            set_keys, buckets, marks = ([None] * len(sets) for _ in range(3))
             for row, k in enumerate(some):
                 halves = [mix(sets[k]).sum(dtype=np.uint64), mix(sets[k] ^ PLACE[9]).sum(dtype=np.uint64)]
                 set_keys[k] = np.array(halves, np.uint64).tobytes()
                 buckets[k] = keys[row]
+                marks[k] = minima[row].astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(set_keys, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_key", "buckets"])
+                 pa.array(set_keys, pa.binary()), pa.array(buckets, pa.list_(pa.int64())),
+                 pa.array(marks, pa.binary())],
+                ["id", "n_shingles", "set_key", "buckets", "marks"])
     return run
 
 
@@ -95,11 +105,24 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (``src``, ``dst``) of each bucket's members with the bucket's centre."""
+def _alike(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst = (np.array(batch.column(k).to_pylist(), f"V{BANDS * BAND_BINS}").view(np.uint8)
+                        .reshape(batch.num_rows, BANDS * BAND_BINS) for k in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array(100 * (src == dst).sum(axis=1) >= least * BANDS * BAND_BINS))
+    return run
+
+
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """The members (``set_key``) of every bucket that has several, with their number ``met``."""
     spread = classes.select("set_key", F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    members = written(spread.join(shared, "bucket"), "near_duplicate_buckets")
+    return spread.join(shared, "bucket")
+
+
+def first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (``src``, ``dst``) of each bucket's members with the one that meets most others."""
     reach = members.groupBy("set_key").agg(F.sum("met").alias("reach"))
     ranked = members.join(reach, "set_key")
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "set_key")).alias("top"))
@@ -107,6 +130,52 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             .select(F.col("set_key").alias("src"), "dst").where("src <> dst").distinct())
 
 
+def further_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs of members with drawn centres of their buckets that belong to another group.
+
+    ``groups`` has the ``group`` of every ``set_key``.  Other turns draw other centres.
+    """
+    grouped = members.where("met > 2").join(groups, "set_key")
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    draw = F.xxhash64("set_key", "bucket", F.lit(turn))
+    centres = (grouped.groupBy("bucket", F.pmod(draw, F.lit(CENTRES)).alias("lane"))
+               .agg(F.max_by(F.struct("set_key", "group"), draw).alias("top"))
+               .join(several.select("bucket"), "bucket")
+               .select("bucket", F.col("top.set_key").alias("dst"), F.col("top.group").alias("other")))
+    return (grouped.join(centres, "bucket").where(F.col("group") != F.col("other"))
+            .select(F.col("set_key").alias("src"), "dst").distinct())
+
+
+def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``pairs`` that are similar enough, by signature first and then by the whole texts in ``rows``."""
+    marks = classes.select("set_key", "marks")
+    likely = written(
+        pairs.join(marks.toDF("src", "src_marks"), "src").join(marks.toDF("dst", "dst_marks"), "dst")
+        .select("src", "dst", "src_marks", "dst_marks")
+        .mapInArrow(_alike(percent - SLACK), "src binary, dst binary"), "near_duplicate_pairs")
+    if likely.isEmpty():
+        return likely
+    wanted = likely.select(F.col("src").alias("set_key")).union(likely.select("dst")).distinct()
+    named = classes.join(wanted, "set_key").select("id", "set_key")
+    # An id may have several texts; only the one with this class's set counts.
+    texts = written(
+        rows.join(named, "id").groupBy("set_key", "id").agg(F.collect_set("text").alias("texts"))
+        .select("set_key", F.explode("texts").alias("text")), "near_duplicate_texts")
+    both = (likely.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+            .select("src", "dst", "src_text", "dst_text"))
+    return written(both.mapInArrow(_confirm(shingle_words, percent), "src binary, dst binary"), "near_duplicate_links")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect."""
+    edges = (links.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
+             .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct())
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    whole = connected_components(nodes, edges).withColumnRenamed("node", "group")
+    return written(groups.join(whole, "group", "left").select("set_key", F.coalesce("component", "group").alias("group")),
+                   "near_duplicate_groups")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -124,29 +193,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = rows.schema["id"].dataType.simpleString()
     sketches = written(rows.mapInArrow(
         _sketch(shingle_words, BANDS, BAND_BINS),
-        f"id {id_type}, n_shingles long, set_key binary, buckets array<long>"), "near_duplicate_sketches")
+        f"id {id_type}, n_shingles long, set_key binary, buckets array<long>, marks binary"), "near_duplicate_sketches")
     classes = written(
         sketches.where("set_key is not null").groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets")), "near_duplicate_classes")
-    pairs = written(candidate_pairs(classes), "near_duplicate_pairs")
-
-    wanted = pairs.select(F.col("src").alias("set_key")).union(pairs.select(F.col("dst").alias("set_key"))).distinct()
-    named = classes.join(wanted, "set_key").select("id", "set_key")
-    # An id may have several texts; only the one with this class's set counts.
-    texts = written(
-        rows.join(named, "id").groupBy("set_key", "id").agg(F.collect_set("text").alias("texts"))
-        .select("set_key", F.explode("texts").alias("text")), "near_duplicate_texts")
-    both = (pairs.join(texts.select(F.col("set_key").alias("src"), F.col("text").alias("src_text")), "src")
-            .join(texts.select(F.col("set_key").alias("dst"), F.col("text").alias("dst_text")), "dst")
-            .select("src", "dst", "src_text", "dst_text"))
-    links = written(both.mapInArrow(_confirm(shingle_words, percent), "src binary, dst binary"), "near_duplicate_links")
-
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    linked = connected_components(nodes, links).withColumnRenamed("node", "set_key")
-    groups = classes.select("set_key", "id").join(linked, "set_key", "left") \
-        .withColumn("component", F.coalesce("component", "set_key"))
-    smallest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
-    named_groups = groups.join(smallest, "component").select("set_key", "component_id")
+        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.first("marks").alias("marks")),
+        "near_duplicate_classes")
+    members = written(_shared_buckets(classes), "near_duplicate_buckets")
+    groups = classes.select("set_key", F.col("set_key").alias("group"))
+    pairs, turn = first_pairs(members), 0
+    while not (links := _links(pairs, classes, rows, shingle_words, percent)).isEmpty():
+        groups, turn = _joined(groups, links), turn + 1
+        pairs = further_pairs(members, groups, turn)
+
+    named = groups.join(classes.select("set_key", "id"), "set_key")
+    smallest = named.groupBy("group").agg(F.min("id").alias("component_id"))
+    named_groups = named.join(smallest, "group").select("set_key", "component_id")
     return (sketches.select("id", "n_shingles", "set_key").join(named_groups, "set_key", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("component_id"))

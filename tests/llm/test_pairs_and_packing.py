@@ -37,18 +37,33 @@ def _shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_groups_match_all_pairs(spark):
-    texts = _families(random.Random(4))
+def _copies_without_original(rng):
+    """Copies of one text that is not there itself, most of them too far from each other for a link."""
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for at in rng.sample(range(400), rng.randint(3, 5)):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+@pytest.mark.parametrize("made", [_families, _copies_without_original])
+def test_groups_match_all_pairs(spark, made):
+    texts = made(random.Random(4))
     ids = list(range(100, 100 + len(texts)))
     random.Random(5).shuffle(ids)
     sets = [_shingles(t) for t in texts]
+    linked = [[b for b in range(len(ids)) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+              for a in range(len(ids))]
     group = list(ids)
     changed = True
     while changed:
         changed = False
-        for a in range(len(ids)):
-            for b in range(len(ids)):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] < group[b]:
+        for a, partners in enumerate(linked):
+            for b in partners:
+                if group[a] < group[b]:
                     group[b], changed = group[a], True
     docs = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts)], DOCS)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs, percent=85).collect()}
