@@ -130,10 +130,16 @@ def first_pairs(members: DataFrame) -> DataFrame:
             .select(F.col("set_key").alias("src"), "dst").where("src <> dst").distinct())
 
 
-def further_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair once, whichever way round it came."""
+    return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
+def further_pairs(members: DataFrame, groups: DataFrame, tried: DataFrame, turn: int) -> DataFrame:
     """Pairs of members with drawn centres of their buckets that belong to another group.
 
-    ``groups`` has the ``group`` of every ``set_key``.  Other turns draw other centres.
+    ``groups`` has the ``group`` of every ``set_key``.  Pairs in ``tried`` are
+    left out.  Other turns draw other centres.
     """
     grouped = members.where("met > 2").join(groups, "set_key")
     several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
@@ -142,8 +148,8 @@ def further_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame
                .agg(F.max_by(F.struct("set_key", "group"), draw).alias("top"))
                .join(several.select("bucket"), "bucket")
                .select("bucket", F.col("top.set_key").alias("dst"), F.col("top.group").alias("other")))
-    return (grouped.join(centres, "bucket").where(F.col("group") != F.col("other"))
-            .select(F.col("set_key").alias("src"), "dst").distinct())
+    met = grouped.join(centres, "bucket").where(F.col("group") != F.col("other"))
+    return _ordered(met.select(F.col("set_key").alias("src"), "dst")).join(tried, ["src", "dst"], "left_anti")
 
 
 def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -152,7 +158,7 @@ def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, shingle_words:
     likely = written(
         pairs.join(marks.toDF("src", "src_marks"), "src").join(marks.toDF("dst", "dst_marks"), "dst")
         .select("src", "dst", "src_marks", "dst_marks")
-        .mapInArrow(_alike(percent - SLACK), "src binary, dst binary"), "near_duplicate_pairs")
+        .mapInArrow(_alike(percent - SLACK), "src binary, dst binary"), "near_duplicate_likely")
     if likely.isEmpty():
         return likely
     wanted = likely.select(F.col("src").alias("set_key")).union(likely.select("dst")).distinct()
@@ -200,10 +206,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "near_duplicate_classes")
     members = written(_shared_buckets(classes), "near_duplicate_buckets")
     groups = classes.select("set_key", F.col("set_key").alias("group"))
-    pairs, turn = first_pairs(members), 0
+    pairs, turn = written(first_pairs(members), "near_duplicate_pairs"), 0
+    tried = _ordered(pairs)
     while not (links := _links(pairs, classes, rows, shingle_words, percent)).isEmpty():
         groups, turn = _joined(groups, links), turn + 1
-        pairs = further_pairs(members, groups, turn)
+        pairs = written(further_pairs(members, groups, tried, turn), "near_duplicate_pairs")
+        tried = tried.union(pairs)
 
     named = groups.join(classes.select("set_key", "id"), "set_key")
     smallest = named.groupBy("group").agg(F.min("id").alias("component_id"))
