@@ -172,10 +172,14 @@ def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, shingle_words:
     return written(both.mapInArrow(_confirm(shingle_words, percent), "src binary, dst binary"), "near_duplicate_links")
 
 
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` after joining those that ``links`` connect."""
-    edges = (links.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
-             .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct())
+def _between(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of groups that ``links`` connect."""
+    return (links.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
+            .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct())
+
+
+def _joined(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``edges`` connect."""
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     whole = connected_components(nodes, edges).withColumnRenamed("node", "group")
     return written(groups.join(whole, "group", "left").select("set_key", F.coalesce("component", "group").alias("group")),
@@ -209,7 +213,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs, turn = written(first_pairs(members), "near_duplicate_pairs"), 0
     tried = _ordered(pairs)
     while not (links := _links(pairs, classes, rows, shingle_words, percent)).isEmpty():
-        groups, turn = _joined(groups, links), turn + 1
+        # At first every text is a group of its own, so its links are the group's.
+        groups, turn = _joined(groups, _between(groups, links) if turn else links), turn + 1
         pairs = written(further_pairs(members, groups, tried, turn), "near_duplicate_pairs")
         tried = tried.union(pairs)
 
