@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodline.llm.decontamination import drop_benchmark_passages
 from floodline.llm.language import keep_known_languages
 from floodline.llm.near_duplicates import drop_near_duplicates
-from floodline.llm.packing import pack, tokenize
+from floodline.llm.packing import pack_tokens, tokenize
 from floodline.llm.pseudonyms import pseudonymize
 from floodline.llm.queries import pseudonym_key
 from floodline.llm.tables import corpus_table, prepare, written
@@ -35,8 +35,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences."""
-    return pack(tokenize(docs).drop("ids"))
+    """Lay the documents' tokens out in sequences: every piece's token ids with its place."""
+    return pack_tokens(tokenize(docs))
 
 
 STAGES = [

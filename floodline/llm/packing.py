@@ -123,3 +123,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
               .select(*own, (F.col("earlier") + F.col("row_in_part") - 1).alias("length_rank")))
     schema = pieces.withColumns({c: F.lit(0).cast("long") for c in ("sequence_id", "offset")}).schema
     return ranked.mapInArrow(_place(_places(lengths, capacity)), schema)
+
+
+def pack_tokens(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack`` for wide pieces: only their lengths are sorted and placed, and all columns come back with the places."""
+    rows = written(pieces.withColumn("piece_row", F.monotonically_increasing_id()), "tokens")
+    places = pack(rows.select("piece_row", "length"), capacity).drop("length")
+    return rows.join(places, "piece_row").drop("piece_row")

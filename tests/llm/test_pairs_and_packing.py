@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from floodline.llm.bin_completion import plan_sequences
 from floodline.llm.decontamination import benchmark_passages, drop_benchmark_passages, tile
 from floodline.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -128,3 +129,15 @@ def test_packed_tokens_are_the_tokenizers(spark):
     for before, now in zip([(-1, 0, 0), *places], places):
         assert now[1] == (before[1] + before[2] if before[0] == now[0] else 0) and now[1] + now[2] <= 16
     assert pack(tokenize(docs.where(F.lit(False)), path)).count() == 0
+
+
+def test_sequences_can_be_read_from_the_last_stage(spark):
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {1: "One two three", 2: "word " * 5000, None: "no id", 3: None}
+    got = corpus_pipeline.packed(spark, spark.createDataFrame([(k, t, "") for k, t in texts.items()], DOCS), "").collect()
+    ids = {}
+    for r in sorted(got, key=lambda r: r["piece"]):
+        assert len(r["ids"]) == 4 * r["length"] and r["offset"] + r["length"] <= 4096
+        ids.setdefault(r["doc_id"], []).extend(np.frombuffer(r["ids"], "<u4").tolist())
+    assert ids == {k: [*plain.encode(t or "", add_special_tokens=False).ids, 1] for k, t in texts.items()}
