@@ -1,8 +1,10 @@
 """Finding credentials in text, also where they are encoded.
 
 A text is searched as it stands.  Then every encoded part of it is unwrapped:
-percent-encoding, Unicode and hexadecimal escapes, base64, and the compressed
-data that base64 may hold.  What comes out goes on a worklist and is searched
+percent-encoding, Unicode and hexadecimal escapes, base64, also over several
+lines, and the compressed data that base64 may hold, however often it was
+compressed.  Escapes are undone in the whole text at once, so a name and its
+value stay together.  What comes out goes on a worklist and is searched
 and unwrapped in turn, until nothing new comes out; a layer seen before is not
 taken again.  What is found inside is reported at the place in the outermost
 text that it came from.
@@ -13,9 +15,12 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
+import hashlib
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -34,9 +39,11 @@ KINDS = {
 #: A compressed layer that grows beyond this is left closed.
 LARGEST_LAYER = 64 << 20
 
-_WORD = re.compile(r"\S+")
 _ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}(?=\s|$)")
+_COMPRESSED = (b"\x1f\x8b", b"BZh", b"\xfd7zXZ\x00", b"\x78")
+_LINE_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
 _TEXT = re.compile(r"[^\x00-\x08\x0E-\x1F\x7F�]*")
 
 Span = tuple[int, int, str]
@@ -51,31 +58,47 @@ def matches(text: str) -> list[Span]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
-def _opened(data: bytes) -> str | None:
-    """The text that bytes hold, directly or compressed."""
+def _decompressed(data: bytes) -> bytes | None:
+    """What compressed bytes hold; None if they are not compressed."""
     try:
         if data[:2] == b"\x1f\x8b":
-            data = zlib.decompressobj(31).decompress(data, LARGEST_LAYER + 1)
-        elif data[:3] == b"BZh":
-            data = bz2.BZ2Decompressor().decompress(data, LARGEST_LAYER + 1)
-        elif data[:6] == b"\xfd7zXZ\x00":
-            data = lzma.LZMADecompressor().decompress(data, LARGEST_LAYER + 1)
-        elif data[:1] == b"\x78":
-            data = zlib.decompressobj().decompress(data, LARGEST_LAYER + 1)
-        text = data.decode("utf-8")
+            return zlib.decompressobj(31).decompress(data, LARGEST_LAYER + 1)
+        if data[:3] == b"BZh":
+            return bz2.BZ2Decompressor().decompress(data, LARGEST_LAYER + 1)
+        if data[:6] == b"\xfd7zXZ\x00":
+            return lzma.LZMADecompressor().decompress(data, LARGEST_LAYER + 1)
+        if data[:1] == b"\x78":
+            return zlib.decompressobj().decompress(data, LARGEST_LAYER + 1)
     except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+        pass
+    return None
+
+
+def _opened(data: bytes) -> str | None:
+    """The text that bytes hold, directly or compressed any number of times."""
+    seen = set()  # some compressed data holds itself
+    while (inner := _decompressed(data)) is not None:
+        mark = hashlib.sha256(data).digest()
+        if mark in seen or len(inner) > LARGEST_LAYER:
+            return None
+        seen.add(mark)
+        data = inner
+    try:
+        text = data.decode("utf-8")
+    except ValueError:
         return None
-    return text if len(data) <= LARGEST_LAYER and _TEXT.fullmatch(text) else None
+    return text if _TEXT.fullmatch(text) else None
 
 
-def _unescaped(word: str) -> tuple[str, list[int]]:
-    """A word without its escapes, and where each character of it starts in the word, and the word's end."""
+def _unescaped(text: str) -> tuple[str, Callable[[int], int]]:
+    """A text without its escapes, and a function from a place in it to the place in ``text``."""
     out: list[str] = []
-    starts: list[int] = []
-    at = 0
-    for m in _ESCAPED.finditer(word):
-        out.append(word[at:m.start()])
-        starts += range(at, m.start())
+    # From each place in ``inner_at`` on, places run in step with those from ``outer_at`` on.
+    inner_at, outer_at = [0], [0]
+    at = length = 0
+    for m in _ESCAPED.finditer(text):
+        out.append(text[at:m.start()])
+        length += m.start() - at
         at = m.end()
         if m[0][:2] == "\\u":
             units = [int(m[0][k + 2:k + 6], 16) for k in range(0, len(m[0]), 6)]
@@ -87,38 +110,110 @@ def _unescaped(word: str) -> tuple[str, list[int]]:
             lengths = [len(c.encode()) if c != "\ufffd" else 1 for c in inner]
         out.append(inner)
         place = m.start()
-        for length in lengths:
-            starts.append(min(place, m.end() - 1))
-            place += length * width
-    out.append(word[at:])
-    starts += range(at, len(word) + 1)
-    return "".join(out), starts
+        for size in lengths:
+            inner_at.append(length)
+            outer_at.append(min(place, m.end() - 1))
+            place += size * width
+            length += 1
+        inner_at.append(length)
+        outer_at.append(at)
+    out.append(text[at:])
 
+    def outer(place: int) -> int:
+        k = bisect_right(inner_at, place) - 1
+        return outer_at[k] + place - inner_at[k]
+    return "".join(out), outer
 
-def unwrap(text: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
-    """Decoded parts of a text, each with a function from a span in the part to the span in ``text``."""
-    if "%" in text or "\\" in text:
-        for m in _WORD.finditer(text):
-            if _ESCAPED.search(m[0]):
-                inner, starts = _unescaped(m[0])
-                yield inner, lambda a, b, at=m.start(), starts=starts: (at + starts[a], at + starts[b])
+
+def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Base64 as lists of lines (start, end): lines that follow each other and have nothing else on them."""
+    done = 0
     for m in _BASE64.finditer(text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
-        except binascii.Error:
+        if m.start() < done:
             continue
-        inner = _opened(data)
-        if inner is None:
+        block, done = [m.span()], m.end()
+        while text[done - 1] != "=" and (gap := _LINE_BREAK.match(text, done)) and (
+                more := _BASE64_LINE.match(text, gap.end())):
+            block.append(more.span())
+            done = more.end()
+        yield block
+
+
+def _decoded(text: str, lines: list[tuple[int, int]]) -> tuple[bytes, str | None]:
+    code = "".join(text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
+    except binascii.Error:
+        return b"", None
+    return data, _opened(data)
+
+
+def _readable(text: str, lines: list[tuple[int, int]], at: int, end: int) -> int:
+    """Up to which of the lines from ``at`` to ``end`` base64 may go on: the first that turns it into no text."""
+    reader, rest = codecs.getincrementaldecoder("utf-8")(), ""
+    for k in range(at, end):
+        rest += text[slice(*lines[k])].rstrip("=").replace("-", "+").replace("_", "/")
+        whole = len(rest) // 4 * 4
+        data, rest = base64.b64decode(rest[:whole]), rest[whole:]
+        if k == at and data.startswith(_COMPRESSED):
+            return end
+        try:
+            if not _TEXT.fullmatch(reader.decode(data)):
+                return k
+        except ValueError:
+            return k
+    return end
+
+
+def _base64_parts(text: str) -> Iterator[tuple[list[tuple[int, int]], bytes, str]]:
+    """The lines, bytes and text of each base64 part.
+
+    Wrapped base64 has lines of one width, but for the first, which may begin
+    after other text, and the last.  The line after them can be a plain word,
+    so the part is tried with and without it, and then its first line alone.
+    """
+    for block in _base64_blocks(text):
+        widths = [b - a for a, b in block]
+        even = list(range(1, len(block) + 1))  # where the lines as wide as this one end
+        for k in range(len(block) - 2, -1, -1):
+            if widths[k] == widths[k + 1]:
+                even[k] = even[k + 1]
+        at = 0
+        while at < len(block):
+            end = even[at + 1] if at + 1 < len(block) and widths[at] <= widths[at + 1] else at + 1
+            if end < len(block) and widths[end] < widths[end - 1]:
+                end += 1
+            end = _readable(text, block, at, end)
+            for stop in dict.fromkeys((end, end - 1, at + 1)):
+                data, inner = _decoded(text, block[at:stop]) if stop > at else (b"", None)
+                if inner is not None:
+                    yield block[at:stop], data, inner
+                    at = stop
+                    break
+            else:
+                at += 1
+
+
+def unwrap(text: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
+    """Decoded parts of a text, each with a function from a span in the part to the span in ``text``."""
+    if ("%" in text or "\\" in text) and _ESCAPED.search(text):
+        inner, outer = _unescaped(text)
+        yield inner, lambda a, b, outer=outer: (outer(a), outer(b))
+    for lines, data, inner in _base64_parts(text):
+        if data != inner.encode():
+            yield inner, lambda a, b, span=(lines[0][0], lines[-1][1]): span
             continue
-        if data == inner.encode():
-            before = [0]
-            for char in inner:
-                before.append(before[-1] + len(char.encode()))
-            yield inner, lambda a, b, at=m.start(), before=before, most=m.end(): (
-                at + before[a] * 4 // 3, min(most, at - (-before[b] * 4 // 3)))
-        else:
-            yield inner, lambda a, b, span=m.span(): span
+        before, firsts = [0], [0]
+        for char in inner:
+            before.append(before[-1] + len(char.encode()))
+        for a, b in lines:
+            firsts.append(firsts[-1] + b - a)
+
+        def within(a: int, b: int, before=before, firsts=firsts, lines=lines) -> tuple[int, int]:
+            start, last = before[a] * 4 // 3, min(firsts[-1], -(-before[b] * 4 // 3)) - 1
+            k, n = bisect_right(firsts, start) - 1, bisect_right(firsts, last) - 1
+            return lines[k][0] + start - firsts[k], lines[n][0] + last - firsts[n] + 1
+        yield inner, within
 
 
 def scan(text: str) -> list[tuple[int, int, str, int]]:

@@ -4,8 +4,11 @@ All texts, personal values and credentials are made up for the tests.
 """
 
 import base64
+import bz2
+import gzip
 import hashlib
 import random
+import textwrap
 import urllib.parse
 import zlib
 
@@ -137,3 +140,27 @@ def test_secrets_in_encoded_layers(spark):
     assert scan("AKIA" + "A" * 14 + " deadbeefdeadbeef") == [(0, 18, "access", 0), (19, 35, "hex", 0)]
     rows = spark.createDataFrame([(1, None), (1, ""), (2, hashlib.md5(b"x").hexdigest())], "doc_id int, text string")
     assert sorted(len(r["spans"]) for r in find_secrets(rows).collect()) == [0, 0, 1]
+
+
+def test_secrets_across_words_lines_and_compressions():
+    assert scan("{\\u0022password\\u0022: \\u0022abcdefghijkl\\u0022} %41") == [(7, 41, "assign", 1)]
+    secret = "password=abcdefghijklmnopqrstuvwxyz"
+    for before in range(90):
+        text = "." * before + " " + secret + " and some more words after it, to fill a further line or two of the code"
+        for width, gap in ((76, "\n"), (64, "\r\n  ")):
+            code = gap.join(textwrap.wrap(base64.b64encode(text.encode()).decode(), width))
+            for around in ("{}", "data: {}\nEnd", "Words\n{}\n\nmore words"):
+                whole = around.format(code)
+                [(start, end, kind, depth)] = scan(whole)
+                assert (kind, depth) == ("assign", 1)
+                found = "".join(whole[start:end].split())
+                assert found in "".join(code.split()) and abs(len(found) - len(secret) * 4 / 3) < 3
+    noise = random.Random(3).randbytes(300).hex(" ")
+    for data in (gzip.compress(gzip.compress(f"{noise} {secret}".encode())), zlib.compress(bz2.compress(gzip.compress(secret.encode())))):
+        code = base64.encodebytes(data).decode()
+        assert scan(f"{code}End") == [(0, len(code) - 1, "assign", 1)]
+    assert scan(base64.b64encode(f"x {secret}".encode()).decode())[0][2:] == ("assign", 1)
+    separate = [base64.b64encode(f"{k} {secret}{'.' * k}".encode()).decode() for k in (5, 1, 9)]
+    assert len(scan("\n".join(separate))) == 3
+    hashes = "\n".join(hashlib.sha256(bytes([k % 251, k // 251])).hexdigest() for k in range(20_000))
+    assert len(scan(hashes)) == 20_000
