@@ -20,10 +20,17 @@ DATE_SIDE = 270
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
-CARD = r"\d(?:[ -]?\d){12,18}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
+PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
+         # Without + or brackets; four groups of four digits that the last group begins are a card.
+         r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!(?:[ -]\d{4}){3}(?![ -]?\d{4}))"
+         r"|0\d{1,4}[ -]\d{3,4}[ -]?\d{3,4}")
 #: A value stands alone: no letter, digit or joining sign touches it.
-VALUE = rf"(?<![\p{{L}}\p{{N}}_@.+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{CARD}|{PHONE})(?![\p{{L}}\p{{N}}_@])"
+BEFORE, AFTER = r"(?<![\p{L}\p{N}_@.+-])", r"(?![\p{L}\p{N}_@])"
+#: Groups of digits, 13 or more in all, up to the next value of another kind.  Cards are looked for among them.
+DIGITS = (rf"(?=\d(?:[ -]?\d){{12}})\d++{AFTER}"
+          rf"(?:[ -](?!(?:{DATE}|{ADDRESS}|{PHONE}){AFTER})\d++{AFTER})*+")
+VALUE = rf"{BEFORE}(?:{EMAIL}|{DATE}|{ADDRESS}|{PHONE}|{DIGITS}){AFTER}"
+CARD_DIGITS = (13, 19)
 
 
 def _noise(key: str, kind: str, step: Column, half: Column) -> Column:
@@ -79,10 +86,39 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
-    payload, last = F.substr(value, F.lit(1), F.length(value) - 1), F.right(value, F.lit(1))
-    changed = permute_text(payload, key, "card")
-    return F.when(check_digit(payload) == last, F.concat(changed, check_digit(changed))).otherwise(value)
+def _let(value: Column, then) -> Column:
+    """``then(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Replace the valid card numbers among groups of digits: from the left, the longest that starts at a group."""
+    def card_from(groups: Column, at: Column) -> Column:
+        """How many groups from ``at`` on are a card number; 0 if none are."""
+        def valid(count: Column) -> Column:
+            return _let(F.regexp_replace(F.array_join(F.slice(groups, at + 1, count), ""), "[ -]", ""), lambda digits: (
+                F.length(digits).between(*CARD_DIGITS)
+                & (check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)))))
+        counts = F.sequence(F.lit(1), F.least(F.lit(CARD_DIGITS[1]), F.size(groups) - at))
+        return F.coalesce(F.array_max(F.filter(counts, valid)), F.lit(0))
+
+    def changed(card: Column) -> Column:
+        payload = permute_text(F.substr(card, F.lit(1), F.length(card) - 1), key, "card")
+        return _let(payload, lambda x: F.concat(x, check_digit(x)))
+
+    def step(groups: Column, done: Column, at: Column) -> Column:
+        def added(count: Column) -> Column:
+            part = F.array_join(F.slice(groups, at + 1, F.greatest(count, F.lit(1))), "")
+            sign = F.regexp_extract(part, "^[ -]?", 0)
+            return F.struct(
+                F.concat(done["text"], F.when(count > 0, F.concat(sign, changed(F.substr(part, F.length(sign) + 1))))
+                         .otherwise(part)).alias("text"),
+                (at + F.greatest(count, F.lit(1))).alias("next"))
+        return F.when(at < done["next"], done).otherwise(_let(card_from(groups, at), added))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
+    return _let(F.regexp_extract_all(value, F.lit(r"[ -]?\d+"), F.lit(0)), lambda groups: F.aggregate(
+        F.sequence(F.lit(0), F.size(groups) - 1), start, lambda done, at: step(groups, done, at))["text"])
 
 
 def _address(value: Column, key: str) -> Column:
@@ -119,7 +155,7 @@ def pseudonym(value: Column, key: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), _email(value, key))
             .when(all_of(DATE), _date(value, key)).when(all_of(ADDRESS), _address(value, key))
-            .when(all_of(CARD), _card(value, key)).otherwise(_phone(value, key)))
+            .when(all_of(PHONE), _phone(value, key)).otherwise(_cards(value, key)))
 
 
 def pseudonymize_text(text: Column, key: str) -> Column:

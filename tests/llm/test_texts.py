@@ -65,6 +65,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert days.select(pseudonymize_text(F.col("n"), "key")).distinct().count() == 2000
 
 
+def test_pseudonyms_beside_other_numbers(spark):
+    card, phone = "4111 1111 1111 1111", "743-555-3824"
+    alone = [card, phone, "4111111111111111", "378282246310005", "2024-01-02", "743 555 3824", "030 1234567"]
+    texts = ["{0} 12/27", "{2} 123", "123 {0}", "{3} 1234 12/27", "{0} {0}", "{2} {3}", "{0} {1}", "{1} {0}", "{1} {1}",
+             "{4} {0}", "{0} {4}", "{4} {4}", "{5} {5}", "123 456 {0}", "call {1}, {6}.", "12-{2}", "{0} 5th", "1 2 3 4 5 6 7 8 9 0 1 2 3 {4}"]
+    rows = [(k, t) for k, t in enumerate([*alone, *(t.format(*alone) for t in texts), "1 " * 20_000])]
+    got = [r["text"] for r in pseudonymize(spark.createDataFrame(rows, "doc_id int, text string"), "key").orderBy("doc_id").collect()]
+    assert all(a != b and len(a) == len(b) for a, b in zip(alone, got))
+    assert got[len(alone):-1] == [t.format(*got) for t in texts]
+
+
 @pytest.fixture(scope="module")
 def two_languages(spark):
     rng = random.Random(1)
