@@ -7,8 +7,9 @@ its vector, without the rest of the text.
 
 The vector has two parts.  Its first numbers are hashes of the whole
 paragraph; they tell texts apart.  The others count, for many random yes-or-no
-questions, the paragraph's four-word pieces that answer yes.  Pieces that two
-texts share answer alike, so the correlation of these counts estimates the
+questions, the paragraph's four-word pieces that answer yes.  Every run of four
+words is a piece, so an inserted word changes only the pieces around it; a
+shorter line is one piece.  Pieces that two texts share answer alike, so the correlation of these counts estimates the
 share of common pieces.  Everything is built-in expressions and sums.
 """
 
@@ -21,7 +22,9 @@ from floodline.llm.tables import prepare, written
 
 #: A paragraph comes with the line break before it, which marks it as one.
 PARAGRAPH = r"\n[^\n]+"
-PIECE = r"(?:\S++[^\S\n]*+){1,4}"
+#: Looks ahead from each word, so pieces overlap.
+PIECE = r"(?=(\S++(?:[^\S\n]++\S++){3}))\S++"
+SHORT_LINE = r"(?dm)^[^\S\n]*+(\S++(?:[^\S\n]++\S++){0,2}+)[^\S\n]*+$"
 PARAGRAPH_HASHES = 2
 PIECE_HASHES = 2
 #: Three counters of 21 bits share a number.
@@ -40,7 +43,8 @@ def fingerprints(rows: DataFrame, keys: list[str], text_col: str = "text") -> Da
     """
     text = F.coalesce(text_col, F.lit(""))
     units = F.concat(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(PARAGRAPH), F.lit(0)),
-                     F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)))
+                     F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)),
+                     F.regexp_extract_all(text, F.lit(SHORT_LINE), F.lit(1)))
     spread = rows.select(*keys, F.explode_outer(units).alias("unit"))
     whole = F.startswith("unit", F.lit("\n"))
     hashes = {f"whole{k}": F.when(whole, F.xxhash64(F.lit(k), "unit")) for k in range(PARAGRAPH_HASHES)}

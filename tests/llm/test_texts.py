@@ -35,6 +35,17 @@ def test_fingerprints_add_up(spark):
     assert near.select(likeness(F.col("3"), F.col("3")), likeness(F.col("3"), F.col("5"))).first()[:] == (1.0, 0.0)
 
 
+def test_likeness_survives_an_inserted_word(spark):
+    words = [f"w{k}" for k in range(400)]
+    texts = [" ".join(words), " ".join([*words[:5], "new", *words[5:]]), " ".join(words[::-1])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    near = fingerprints(rows, ["k"]).groupBy().pivot("k", [0, 1, 2]).agg(F.first("fingerprint"))
+    edited, other = near.select(likeness(F.col("0"), F.col("1")), likeness(F.col("0"), F.col("2"))).first()
+    assert edited > 0.9 and other < 0.5
+    pieces = fingerprints(spark.createDataFrame([(0, "a b c d e f\n g h \n\ni j k l")], "k int, text string"), ["k"])
+    assert pieces.first()["fingerprint"][0] == 5
+
+
 def test_edited_copies_take_the_next_documents_start(spark):
     texts = {5: "abcdefg", 9: "12", -3: "ÄÖÜßéè", 20: None, 7: "", 8: "same" * 9}
     got = edited_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
