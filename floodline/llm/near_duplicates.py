@@ -7,14 +7,17 @@ the smallest shingle of each bin; an empty bin borrows from a bin that a fixed
 random probe order names (optimal densification), so short texts get complete
 signatures as well.  Bands of bins are the bucket keys.
 
-A bucket's members are compared with centres only, never all with each other,
-so the number of candidate pairs stays linear in the bucket.  The first centre
-is the class that meets most others over all its buckets: the unedited
-original of a family of copies has that place.  A family whose original is
-missing may hang together only by links between copies.  Buckets that still
-hold several groups therefore get further centres, drawn anew in every round,
-until a round finds no link between groups.  Pairs whose signatures differ far
-too much are dropped, all others are confirmed on the full shingle sets.
+A bucket's members are first compared with one centre, the class that meets
+most others over all its buckets: the unedited original of a family of copies
+has that place, so most families are joined after a number of comparisons that
+is linear in the bucket.  Pairs whose signatures differ far too much are
+dropped, all others are confirmed on the full shingle sets.
+
+A family whose original is missing may hang together only by links between
+copies.  Buckets that still hold several groups are therefore compared in full:
+those with common members form a family, and the shingles that any two texts of
+a family share are counted by matrix products.  Large families are cut into
+chunks, and each pair of chunks is a piece of work of its own.
 """
 
 from __future__ import annotations
@@ -33,8 +36,11 @@ from floodline.operators.components import connected_components
 SHINGLE_WORDS = 5
 BANDS = 30
 BAND_BINS = 5
-#: Centres that a bucket gets in each round after the first.
-CENTRES = 8
+#: Limits of a chunk of a family: texts, and characters unless a single text has more.
+CHUNK_TEXTS = 1000
+CHUNK_CHARS = 16 << 20
+#: Shingles counted in one matrix product.
+COLUMNS = 4096
 #: A pair is dropped unread if its signatures agree in so many percent of the bins less than a link needs.
 #: That is more than five standard deviations of the estimate.
 SLACK = 20
@@ -65,6 +71,11 @@ def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return out
 
 
+def _set_key(values: np.ndarray) -> bytes:
+    """The name of a shingle set."""
+    return np.array([mix(values).sum(dtype=np.uint64), mix(values ^ PLACE[9]).sum(dtype=np.uint64)], np.uint64).tobytes()
+
+
 def _sketch(size: int, bands: int, band_bins: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,8 +88,7 @@ def _sketch(size: int, bands: int, band_bins: int):
             keys = mix(keys + np.arange(bands, dtype=np.uint64) * PLACE[band_bins]).view(np.int64)
             set_keys, buckets, marks = ([None] * len(sets) for _ in range(3))
             for row, k in enumerate(some):
-                halves = [mix(sets[k]).sum(dtype=np.uint64), mix(sets[k] ^ PLACE[9]).sum(dtype=np.uint64)]
-                set_keys[k] = np.array(halves, np.uint64).tobytes()
+                set_keys[k] = _set_key(sets[k])
                 buckets[k] = keys[row]
                 marks[k] = minima[row].astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -105,6 +115,42 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - first)), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        out += has @ has.T
+    return out.astype(np.int64)
+
+
+def _linked_groups(size: int, percent: int):
+    """The pairs of groups that any two texts of a piece of work link."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, names = table["set_key"].to_pylist(), table["group"].to_pylist()
+        # An id may have several texts; only the one with this class's set counts.
+        some = {keys[k]: (names[k], x) for k, x in enumerate(shingle_sets(table["text"], size)) if len(x) and _set_key(x) == keys[k]}
+        found = []
+        if len({name for name, _ in some.values()}) > 1:
+            order = {name: k for k, name in enumerate(sorted({name for name, _ in some.values()}))}
+            group = np.array([order[name] for name, _ in some.values()])
+            sets = [x for _, x in some.values()]
+            common, length = common_shingles(sets), np.array([len(x) for x in sets])
+            src, dst = np.nonzero((100 * common >= percent * (length[:, None] + length - common)) & (group[:, None] < group))
+            called = list(order)
+            found = [(called[a], called[b]) for a, b in set(zip(group[src].tolist(), group[dst].tolist()))]
+        return pa.table({"src": pa.array([a for a, _ in found], pa.binary()), "dst": pa.array([b for _, b in found], pa.binary())})
+    return run
+
+
 def _alike(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,28 +176,6 @@ def first_pairs(members: DataFrame) -> DataFrame:
             .select(F.col("set_key").alias("src"), "dst").where("src <> dst").distinct())
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    """Each pair once, whichever way round it came."""
-    return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-
-
-def further_pairs(members: DataFrame, groups: DataFrame, tried: DataFrame, turn: int) -> DataFrame:
-    """Pairs of members with drawn centres of their buckets that belong to another group.
-
-    ``groups`` has the ``group`` of every ``set_key``.  Pairs in ``tried`` are
-    left out.  Other turns draw other centres.
-    """
-    grouped = members.where("met > 2").join(groups, "set_key")
-    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    draw = F.xxhash64("set_key", "bucket", F.lit(turn))
-    centres = (grouped.groupBy("bucket", F.pmod(draw, F.lit(CENTRES)).alias("lane"))
-               .agg(F.max_by(F.struct("set_key", "group"), draw).alias("top"))
-               .join(several.select("bucket"), "bucket")
-               .select("bucket", F.col("top.set_key").alias("dst"), F.col("top.group").alias("other")))
-    met = grouped.join(centres, "bucket").where(F.col("group") != F.col("other"))
-    return _ordered(met.select(F.col("set_key").alias("src"), "dst")).join(tried, ["src", "dst"], "left_anti")
-
-
 def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` that are similar enough, by signature first and then by the whole texts in ``rows``."""
     marks = classes.select("set_key", "marks")
@@ -172,10 +196,26 @@ def _links(pairs: DataFrame, classes: DataFrame, rows: DataFrame, shingle_words:
     return written(both.mapInArrow(_confirm(shingle_words, percent), "src binary, dst binary"), "near_duplicate_links")
 
 
-def _between(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs of groups that ``links`` connect."""
-    return (links.join(groups.toDF("src", "src_group"), "src").join(groups.toDF("dst", "dst_group"), "dst")
-            .select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).distinct())
+def remaining_links(members: DataFrame, groups: DataFrame, classes: DataFrame, rows: DataFrame,
+                    shingle_words: int, percent: int) -> DataFrame:
+    """Pairs (``src``, ``dst``) of groups with a link between their texts, from all buckets that hold several groups."""
+    grouped = members.select("bucket", "set_key").join(groups, "set_key")
+    several = (grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("set_key").alias("dst"))
+               .where("low <> high").select("bucket", "dst"))
+    edges = written(members.join(several, "bucket").select(F.col("set_key").alias("src"), "dst").where("src <> dst").distinct(),
+                    "near_duplicate_meetings")
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    families = connected_components(nodes, edges).toDF("set_key", "family")
+    named = families.join(groups, "set_key").join(classes.select("set_key", "id"), "set_key")
+    texts = written(rows.join(named, "id").select("family", "set_key", "group", "text").distinct(), "near_duplicate_families")
+    parts = texts.groupBy("family").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / CHUNK_TEXTS), F.ceil(F.sum(F.length("text")) / CHUNK_CHARS)).cast("int").alias("parts"))
+    chunk, other = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"), F.col("other")
+    work = (texts.join(parts, "family").withColumn("chunk", chunk)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("family", F.least("chunk", other).alias("one"), F.greatest("chunk", other).alias("two"), "set_key", "group", "text"))
+    return written(work.groupBy("family", "one", "two").applyInArrow(
+        _linked_groups(shingle_words, percent), "src binary, dst binary").distinct(), "near_duplicate_group_links")
 
 
 def _joined(groups: DataFrame, edges: DataFrame) -> DataFrame:
@@ -210,13 +250,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "near_duplicate_classes")
     members = written(_shared_buckets(classes), "near_duplicate_buckets")
     groups = classes.select("set_key", F.col("set_key").alias("group"))
-    pairs, turn = written(first_pairs(members), "near_duplicate_pairs"), 0
-    tried = _ordered(pairs)
-    while not (links := _links(pairs, classes, rows, shingle_words, percent)).isEmpty():
-        # At first every text is a group of its own, so its links are the group's.
-        groups, turn = _joined(groups, _between(groups, links) if turn else links), turn + 1
-        pairs = written(further_pairs(members, groups, tried, turn), "near_duplicate_pairs")
-        tried = tried.union(pairs)
+    links = _links(written(first_pairs(members), "near_duplicate_pairs"), classes, rows, shingle_words, percent)
+    groups = _joined(groups, links)
+    groups = _joined(groups, remaining_links(members, groups, classes, rows, shingle_words, percent))
 
     named = groups.join(classes.select("set_key", "id"), "set_key")
     smallest = named.groupBy("group").agg(F.min("id").alias("component_id"))

@@ -50,8 +50,24 @@ def _copies_without_original(rng):
     return texts
 
 
-@pytest.mark.parametrize("made", [_families, _copies_without_original])
-def test_groups_match_all_pairs(spark, made):
+def _few_links_in_a_large_family(rng):
+    """Copies of a missing text that are all too far from each other, but for a few pairs."""
+    base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for k in range(400):
+        copy = list(base)
+        for at in rng.sample(range(300), 6):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+        if k % 50 == 0:
+            copy[rng.randrange(300)] = "y"
+            texts.append(" ".join(copy))
+    return texts
+
+
+@pytest.mark.parametrize("made", [_families, _copies_without_original, _few_links_in_a_large_family])
+def test_groups_match_all_pairs(spark, monkeypatch, made):
+    monkeypatch.setattr("floodline.llm.near_duplicates.CHUNK_TEXTS", 100)
     texts = made(random.Random(4))
     ids = list(range(100, 100 + len(texts)))
     random.Random(5).shuffle(ids)
