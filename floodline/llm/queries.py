@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodline.llm import (
-    decontamination, fingerprints, language, near_duplicates, packing, page_text, pseudonyms, quality,
+    decontamination, fingerprints, language, near_duplicates, nearest_vectors, packing, page_text, pseudonyms, quality,
     secret_scan, url_rules)
 from floodline.llm.tables import corpus_table, written
 
@@ -112,3 +112,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     network = quality.learn_quality(docs.where("not held_out"), corpus_table(spark, folder, "labels"))
     scores = quality.score_quality(docs, network, keep=("doc_id", "held_out"))
     return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def vectors_nearest_to_some(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors, k=20)
