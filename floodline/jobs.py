@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodline.plans import accumulation
 from floodline.plans import buildings as bld
 from floodline.plans import exposure as exp
 from floodline.plans import feed
@@ -21,6 +22,7 @@ from floodline.plans import portfolio as pf
 from floodline.plans import quality
 from floodline.plans import refresh
 from floodline.plans import summaries as summ
+from floodline.plans import waters
 from floodline.session import scratch_path
 from floodline.sources.tables import read_table, table_path, write_by_region
 from floodline.streaming import feed_stream
@@ -197,6 +199,10 @@ def reproject_buildings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reproject_buildings(_buildings(spark, folder))
 
 
+def merged_water_geometry(spark: SparkSession, folder: str) -> DataFrame:
+    return waters.merged_water_geometry(_water(spark, folder))
+
+
 def union_water_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return quality.union_water_by_name(_water(spark, folder))
 
@@ -267,6 +273,14 @@ def nearest_water_per_place(spark: SparkSession, folder: str) -> DataFrame:
     return exp.nearest_water_per_place(_places(spark, folder), _water(spark, folder))
 
 
+def connected_water_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return waters.connected_water_exposure(_places(spark, folder), _water(spark, folder))
+
+
+def portfolio_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+    return accumulation.portfolio_accumulation(_places(spark, folder))
+
+
 def river_exposure_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return exp.river_exposure_by_category(_places(spark, folder), _water(spark, folder))
 

@@ -32,7 +32,8 @@ EDGES = 400
 def edges_in_tile(edges: np.ndarray, box: tuple[float, float, float, float]) -> np.ndarray:
     """Edges (x0, y0, x1, y1, polygon) cut to a tile's height, with what lies beside the tile moved to its border."""
     left, right, bottom, top = box
-    edges = edges[edges[:, 1] != edges[:, 3]]
+    lower, upper = np.minimum(edges[:, 1], edges[:, 3]), np.maximum(edges[:, 1], edges[:, 3])
+    edges = edges[(lower < upper) & (lower < top) & (upper > bottom)]
     down = edges[:, 1] > edges[:, 3]
     edges[down] = edges[down][:, [2, 3, 0, 1, 4]]
     x0, y0, x1, y1, polygon = edges.T
@@ -87,8 +88,9 @@ def covered_strips(edges: np.ndarray) -> np.ndarray:
     first, last = first[np.append(True, gap)[:len(first)]], last[np.append(gap, True)[-len(last):]]
     s = strip[first]
     left, right = edge[first], edge[last]
-    return np.column_stack([left, right, y0[s], y1[s], _x_at(edges[left], y0[s]), _x_at(edges[right], y0[s]),
-                            _x_at(edges[left], y1[s]), _x_at(edges[right], y1[s])])
+    strips = np.column_stack([left, right, y0[s], y1[s], _x_at(edges[left], y0[s]), _x_at(edges[right], y0[s]),
+                              _x_at(edges[left], y1[s]), _x_at(edges[right], y1[s])])
+    return strips[np.maximum(strips[:, 5] - strips[:, 4], strips[:, 7] - strips[:, 6]) > SNAP_M]
 
 
 def joined_strips(strips: np.ndarray) -> list[np.ndarray]:

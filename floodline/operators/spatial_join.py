@@ -187,6 +187,14 @@ def point_cells(df: DataFrame, x: str, y: str, cell: float, levels: int = 1,
 POLYGON_LEVELS = 4
 
 
+def points_in_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str, cell: float, levels: int) -> DataFrame:
+    """Pairs of a point and a polygon (from ``feature_polygons``) that contains it, with all columns of both."""
+    return point_cells(points, x, y, cell, levels=levels).join(
+        box_cells(polygons, cell, levels=levels), ["lvl", "cx", "cy"]).where(
+        F.col(x).between(F.col("min_x"), F.col("max_x")) & F.col(y).between(F.col("min_y"), F.col("max_y"))
+        & polygon_contains(F.col(x), F.col(y), F.col("rings")))
+
+
 def distance_join(points: DataFrame, segments: DataFrame, polygons: DataFrame | None,
                   radius: float, point_key: str, feature_keys: list[str],
                   x: str = "px", y: str = "py", cell: float | None = None,
@@ -253,46 +261,6 @@ def piece_cells(segments: DataFrame, keys: list[str], cell: float) -> DataFrame:
     return cells.dropDuplicates(keys + ["ax", "ay", "bx", "by", "cx", "cy"])
 
 
-def near_points_join(points: DataFrame, segments: DataFrame, polygons: DataFrame | None,
-                     radius: float, point_key: str, feature_keys: list[str],
-                     x: str = "px", y: str = "py", cell: float | None = None) -> DataFrame:
-    """``distance_join`` for a small point side against a large feature side.
-
-    The points are replicated into every cell of the square of half-side
-    ``radius`` around them, and each segment is keyed only by the cells its
-    pieces touch, so the large side grows by a small constant factor rather
-    than by the radius buffer.  A segment within ``radius`` of a point has a
-    piece point inside that square, so it shares a cell with the point.
-    Same output as ``distance_join``.
-    """
-    cell = float(cell or default_cell(radius))
-    r = float(radius)
-    payload = [c for c in points.columns if c != point_key]
-    seg_cells = piece_cells(segments, feature_keys, cell)
-    spread = points.select(
-        point_key, *payload,
-        F.explode_outer(F.sequence(cell_of(F.col(x) - r, cell), cell_of(F.col(x) + r, cell))).alias("cx"),
-        F.sequence(cell_of(F.col(y) - r, cell), cell_of(F.col(y) + r, cell)).alias("_ys"),
-    ).select(point_key, *payload, "cx", F.explode_outer("_ys").alias("cy"))
-    near = spread.join(seg_cells, ["cx", "cy"]).select(
-        point_key, *payload, *feature_keys,
-        point_segment_distance(F.col(x), F.col(y), F.col("ax"), F.col("ay"),
-                               F.col("bx"), F.col("by")).alias("distance"))
-    candidates = near.where(F.col("distance") <= F.lit(r))
-    if polygons is not None:
-        poly_cells = box_cells(polygons, cell, levels=POLYGON_LEVELS)
-        pl = point_cells(points, x, y, cell, levels=POLYGON_LEVELS)
-        inside = pl.join(poly_cells, ["lvl", "cx", "cy"]).where(
-            (F.col(x) >= F.col("min_x")) & (F.col(x) <= F.col("max_x"))
-            & (F.col(y) >= F.col("min_y")) & (F.col(y) <= F.col("max_y"))
-            & polygon_contains(F.col(x), F.col(y), F.col("rings"))
-        ).select(point_key, *payload, *feature_keys, F.lit(0.0).alias("distance"))
-        candidates = candidates.unionByName(inside)
-    return candidates.groupBy(point_key, *payload, *feature_keys).agg(
-        F.min("distance").alias("distance"),
-    ).select(point_key, *payload, *feature_keys, "distance")
-
-
 FOOTPRINT_CELL_DEG = 0.001
 
 

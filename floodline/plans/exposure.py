@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodline.functions.geometry import height_band
+from floodline.operators.nearest import nearest_features
 from floodline.operators.spatial_join import (
     distance_join, feature_polygons, feature_segments, footprint_join,
 )
 from floodline.plans.portfolio import select_portfolio
+from floodline.session import checkpoint_dir
 from floodline.sources.wkb import decode_geometry, usable
 
 RIVER_NAME = "Tevere"
@@ -204,54 +206,13 @@ def property_building_summary(places, water, buildings, name=RIVER_NAME,
     )
 
 
-def property_river_distance(places: DataFrame, water: DataFrame, name: str = RIVER_NAME,
-                            first_radius: float = RIVER_RADIUS_M, growth: float = 4.0) -> DataFrame:
-    """Every portfolio property with a point and its unbounded distance to the river.
-
-    The grid join needs a radius, so the search runs in rounds: properties
-    found within the current radius are final (their nearest piece lies
-    inside it), the rest go to the next round with a radius ``growth``
-    times larger, until every property is placed or the radius spans both
-    data extents.  Each round touches only the properties still open.
-    """
-    from floodline.session import checkpoint_dir
+def property_river_distance(places: DataFrame, water: DataFrame, name: str = RIVER_NAME) -> DataFrame:
+    """Every portfolio property with a point and its distance to the river, without a limit."""
     checkpoint_dir(places.sparkSession)
-    pts = portfolio_points(places).select("pid", "px", "py").where(F.col("px").isNotNull())
-    river = decoded_water(river_selection(water, name), ["river"])
-    segments, polygons = feature_pieces(river, ["river"])
-    segments = segments.checkpoint()
-    polygons = polygons.checkpoint()
-    sext = segments.agg(F.min(F.least("ax", "bx")).alias("a"), F.max(F.greatest("ax", "bx")).alias("b"),
-                        F.min(F.least("ay", "by")).alias("c"), F.max(F.greatest("ay", "by")).alias("d")).first()
-    empty = pts.select(F.col("pid").alias("id"), F.lit(None).cast("double").alias("distance_m"),
-                       F.lit(None).cast("boolean").alias("inside")).limit(0)
-    if sext is None or sext["a"] is None:
-        return empty
-    pext = pts.agg(F.min("px").alias("a"), F.max("px").alias("b"),
-                   F.min("py").alias("c"), F.max("py").alias("d")).first()
-    if pext is None or pext["a"] is None:
-        return empty
-    span = ((max(pext["b"], sext["b"]) - min(pext["a"], sext["a"])) ** 2
-            + (max(pext["d"], sext["d"]) - min(pext["c"], sext["c"])) ** 2) ** 0.5 + 1.0
-    found = []
-    remaining = pts
-    radius = float(first_radius)
-    while True:
-        radius = min(radius, span)
-        hit = distance_join(remaining, segments, polygons, radius, "pid", ["river"]).select(
-            "pid", "distance").checkpoint()
-        found.append(hit)
-        if radius >= span:
-            break
-        remaining = remaining.join(hit, "pid", "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-        radius *= growth
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out.select(F.col("pid").alias("id"), F.col("distance").alias("distance_m"),
-                      (F.col("distance") == 0).alias("inside"))
+    river = decoded_water(river_selection(water, name), ["river"]).checkpoint()
+    near = nearest_features(portfolio_points(places), *feature_pieces(river, ["river"]), "river")
+    return near.select(F.col("pid").alias("id"), F.col("distance").alias("distance_m"),
+                       (F.col("distance") == 0).alias("inside"))
 
 
 def exposure_by_distance_band(places, water, name=RIVER_NAME, radius=RIVER_RADIUS_M,
@@ -313,14 +274,12 @@ def all_place_points(places: DataFrame) -> DataFrame:
 
 def nearest_water_per_place(places, water, radius: float = 5000.0) -> DataFrame:
     """For every place, the nearest water feature within ``radius`` (ties to the smallest id)."""
-    pts = all_place_points(places).select("pid", "px", "py")
-    keys = ["water_id", "water_class"]
-    segments, polygons = feature_pieces(water_features(water).drop("water_name"), keys)
-    near = distance_join(pts, segments, polygons, radius, "pid", keys)
-    best = near.groupBy("pid").agg(F.min(F.struct("distance", "water_id", "water_class")).alias("b"))
-    return best.select(F.col("pid").alias("place_id"), F.col("b.water_id").alias("water_id"),
-                       F.col("b.water_class").alias("water_class"),
-                       F.col("b.distance").alias("distance_m"))
+    checkpoint_dir(places.sparkSession)
+    features = water_features(water).checkpoint()
+    near = nearest_features(all_place_points(places), *feature_pieces(features, ["water_id"]), "water_id", radius=radius)
+    classes = features.select("water_id", "water_class")
+    return near.join(classes, "water_id").select(
+        F.col("pid").alias("place_id"), "water_id", "water_class", F.col("distance").alias("distance_m"))
 
 
 def river_exposure_by_category(places, water, name=RIVER_NAME, radius: float = 1000.0) -> DataFrame:
