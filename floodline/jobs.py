@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodline.plans import accumulation
 from floodline.plans import buildings as bld
+from floodline.plans import chains
 from floodline.plans import exposure as exp
 from floodline.plans import feed
 from floodline.plans import heights
 from floodline.plans import maps
 from floodline.plans import portfolio as pf
+from floodline.plans import positions
 from floodline.plans import quality
 from floodline.plans import refresh
 from floodline.plans import summaries as summ
@@ -127,6 +129,10 @@ def brand_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return summ.brand_name_variants(_places(spark, folder))
 
 
+def chain_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    return chains.chain_portfolios(_places(spark, folder))
+
+
 def frequent_place_names(spark: SparkSession, folder: str) -> DataFrame:
     return summ.frequent_place_names(_places(spark, folder))
 
@@ -189,6 +195,11 @@ def validate_places(spark: SparkSession, folder: str) -> DataFrame:
                             f"{base}/clean", f"{base}/quarantine")
 
 
+def repair_place_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.repair_place_positions(_places(spark, folder), _revisions(spark, folder),
+                                            scratch_path(spark, "repaired_places"))
+
+
 def validate_buildings(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "validate_buildings")
     return quality.validate(quality.building_issues(_buildings(spark, folder)),
