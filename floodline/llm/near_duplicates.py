@@ -267,10 +267,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          percent: int = 80) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    All columns stay.  Texts without words are kept, repeated ids once.  Rows
-    without an id cannot be told apart and are all kept.
+    All columns stay.  Texts without words are kept.  A row is known by its id and text
+    together, so texts that share an id are judged each by itself; rows that repeat both are
+    kept once.  Rows without an id cannot be told apart and are all kept.
     """
-    groups = near_duplicates(docs, id_col, text_col, percent)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    row = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
+    marked = docs.withColumn("near_duplicate_row", row)
+    groups = near_duplicates(marked, "near_duplicate_row", text_col, percent)
+    kept = groups.where(F.col("near_duplicate_row") == F.col("component_id")).select("near_duplicate_row").distinct()
+    known = marked.where(F.col(id_col).isNotNull()).join(kept, "near_duplicate_row", "left_semi")
+    return (known.dropDuplicates(["near_duplicate_row"]).drop("near_duplicate_row")
             .unionByName(docs.where(F.col(id_col).isNull())))

@@ -2,11 +2,11 @@
 
 A page's markup says much about its parts: menus, footers, forms, adverts and
 comments have elements or names of their own, and an article or main element
-holds the text.  Where the markup names no main part, the site's other pages
-decide: every element subtree is hashed, Spark counts on how many pages of the
-host each hash stands, and subtrees that many of them share are deleted.
-Passages inside a main element are never deleted for being common, since
-articles quote and repeat each other.
+holds the text.  The site's other pages tell the rest: every element subtree is
+hashed, Spark counts on how many pages of the host each hash stands, and
+subtrees that many of them share are deleted.  Articles quote and repeat each
+other, so inside a main part only containers can go, never single paragraphs,
+and never all of it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodline.llm.tables import prepare
+from floodline.llm.tables import prepare, written
 from floodline.llm.url_rules import host_of
 
 #: A subtree is the site's if it stands on this many pages of the host and this share of them.
@@ -32,15 +33,22 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|tex
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _MAIN = {"article", "main"}
 _SITE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "object", "canvas"}
-_SITE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|modal|nav\w*"
-    r"|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe"
-    r"|toolbar|widget)(?:$|[\s_-])", re.I)
+_NEVER_SITE = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Whole names of the site's parts, with words that often stand before or after them.
+_SITE_NAME = re.compile(
+    r"(?:(?:site|page|global|main|top|bottom|left|right|post|user|reader|google|cookie)[_-])*"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|promotion|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe"
+    r"|toolbar|widget)"
+    r"(?:[_-](?:area|articles|banner|bar|block|box|buttons|container|content|form|inner|left|links|list|posts|right|section|slot"
+    r"|top|bottom|unit|widget|wrapper|\d+))*", re.I)
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
            "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
            "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _CLOSED_BY_LIKE = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: Elements that group others; inside a main part only these can be the site's.
+_CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "fieldset", "details", "figure", "center"}
 
 
 @dataclass
@@ -49,21 +57,29 @@ class Element:
     site: bool
     main: bool
     parts: list = field(default_factory=list)  # text, elements, and None for a block's limit
+    mark: int = 0  # see mark_subtrees
 
 
 def parse(page: str) -> Element:
     """The page's elements as a tree; what is never closed ends with its parent."""
     root = Element("", False, False)
     stack = [root]
-    for m in _TOKEN.finditer(page):
+    blocks_open = [0]  # for each element of the stack, where the nearest one that is a block stands
+    count = Counter()  # open elements by tag
+
+    def close(place: int) -> None:
+        count.subtract(e.tag for e in stack[place:])
+        del stack[place:], blocks_open[place:]
+
+    tags_end = page.rfind(">") + 1  # what follows can hold no tag
+    for m in _TOKEN.finditer(page, 0, tags_end):
         tag = (m[3] or "").lower()
         if not tag:
             if m[1] is None and m[0][:2] not in ("<!", "<?"):
                 stack[-1].parts.append(entities.unescape(m[0]))
         elif m[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if count[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
             if tag not in _INLINE:
                 stack[-1].parts.append(None)
         else:
@@ -71,21 +87,20 @@ def parse(page: str) -> Element:
                 stack[-1].parts.append(" ")
             if tag in _VOID:
                 continue
-            if tag not in _INLINE:  # a block ends open paragraphs and what was left open in them
-                like = {"p"} if tag not in _CLOSED_BY_LIKE else {"p", tag}
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k].tag in like:
-                        del stack[k:]
-                        break
-                    if stack[k].tag not in _INLINE:
-                        break
+            if tag not in _INLINE:  # a block ends an open paragraph and what was left open in it
+                if blocks_open[-1] and stack[blocks_open[-1]].tag in ({"p"} if tag not in _CLOSED_BY_LIKE else {"p", tag}):
+                    close(blocks_open[-1])
                 stack[-1].parts.append(None)
             names = " ".join(next(filter(None, n), "") for n in _NAMED.findall(m[4]))
-            site = tag in _SITE or bool(names and _SITE_NAMES.search(names))
+            site = tag in _SITE or tag not in _NEVER_SITE and any(map(_SITE_NAME.fullmatch, names.split()))
             element = Element(tag, site, tag in _MAIN or names.lower() == "main")
             stack[-1].parts.append(element)
             if not m[4].endswith("/"):
+                blocks_open.append(blocks_open[-1] if tag in _INLINE else len(stack))
                 stack.append(element)
+                count[tag] += 1
+    if page[tags_end:]:
+        stack[-1].parts.append(entities.unescape(page[tags_end:]))
     return root
 
 
@@ -99,8 +114,11 @@ def _walk(element: Element) -> Iterator[Element]:
             work += [p for p in reversed(now.parts) if isinstance(p, Element)]
 
 
-def blocks(element: Element, dropped: frozenset[int] = frozenset()) -> list[str]:
-    """The text blocks of an element in page order, without the site's parts and subtrees in ``dropped``."""
+def blocks(element: Element, dropped: frozenset[int] = frozenset(), tags: set[str] | None = None) -> list[str]:
+    """The text blocks of an element in page order, without the site's parts and subtrees in ``dropped``.
+
+    With ``tags``, only subtrees of these tags are left out.
+    """
     found, line = [], []
 
     def end() -> None:
@@ -115,16 +133,22 @@ def blocks(element: Element, dropped: frozenset[int] = frozenset()) -> list[str]
             end()
         elif isinstance(part, str):
             line.append(part)
-        elif not part.site and not (dropped and subtree_hash(part) in dropped):
+        elif not part.site and not (part.mark in dropped and (tags is None or part.tag in tags)):
             work += reversed([*part.parts, *([] if part.tag in _INLINE else [None])])
     end()
     return found
 
 
-def subtree_hash(element: Element) -> int:
-    """A 63-bit hash of an element's tag and text."""
-    content = element.tag + "\n" + "\n".join(blocks(element))
-    return int.from_bytes(hashlib.blake2b(content.encode("utf-8", "replace"), digest_size=8).digest(), "big") >> 1
+def mark_subtrees(root: Element) -> list[Element]:
+    """Gives each element a 63-bit hash of its tag, text and elements, 0 without text; returns those outside the site's parts."""
+    found = list(_walk(root))
+    for element in reversed(found):  # what an element holds comes after it
+        content = [part.mark.to_bytes(8, "big") if isinstance(part, Element) else " ".join(part.split()).encode("utf-8", "replace")
+                   for part in element.parts if part is not None and not (isinstance(part, Element) and not part.mark)]
+        if any(content):
+            content = b"\0".join([element.tag.encode(), *filter(None, content)])
+            element.mark = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "big") >> 1 or 1
+    return found
 
 
 def _main_parts(root: Element) -> list[Element]:
@@ -142,22 +166,34 @@ def _main_parts(root: Element) -> list[Element]:
 
 
 def main_text(page: str, dropped: frozenset[int] = frozenset()) -> str:
-    """The text of the main elements, or of the whole page without the subtrees in ``dropped``."""
+    """The text of the main elements, or of the whole page if it has none, without the subtrees in ``dropped``.
+
+    Where these hold half of the main text or more, whole articles recur, and all of it is kept.
+    """
     root = parse(page)
+    if dropped:
+        mark_subtrees(root)
     mains = _main_parts(root)
-    return "\n".join(b for m in mains for b in blocks(m)) if mains else "\n".join(blocks(root, dropped))
+    if not mains:
+        return "\n".join(blocks(root, dropped))
+    whole = "\n".join(b for m in mains for b in blocks(m))
+    own = "\n".join(b for m in mains for b in blocks(m, dropped, _CONTAINERS)) if dropped else whole
+    return own if 2 * len(own) > len(whole) else whole
 
 
 def site_subtrees(page: str) -> set[int]:
-    """Hashes of the block elements with text that lie outside the main parts."""
-    work, found = [parse(page)], set()
+    """Hashes of the elements with text that can be the site's: blocks outside the main parts, containers inside."""
+    root = parse(page)
+    mark_subtrees(root)
+    work, found = [(root, False)], set()
     while work:
-        now = work.pop()
-        if now.site or now.main:
+        now, inside = work.pop()
+        if now.site:
             continue
-        if now.tag and now.tag not in _INLINE and now.tag not in ("html", "body") and blocks(now):
-            found.add(subtree_hash(now))
-        work += [p for p in now.parts if isinstance(p, Element)]
+        if now.mark and not now.main and (now.tag in _CONTAINERS or not (
+                inside or now.tag in _INLINE or now.tag in ("", "html", "body"))):
+            found.add(now.mark)
+        work += [(part, inside or now.main) for part in now.parts if isinstance(part, Element)]
     return found
 
 
@@ -190,9 +226,6 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= COMMON_PAGES).join(sizes, "host")
               .where(F.col("n") >= COMMON_SHARE * F.col("pages"))
               .groupBy("host").agg(F.collect_list("hash").alias("dropped")))
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)\b"), F.lit(True))
-    schema = rows.select("row").schema.add("text", "string")
-    told = rows.where(marked).withColumn("dropped", F.lit(None).cast("array<long>"))
-    asked = rows.where(~marked).join(common, "host", "left")
-    texts = [part.select("row", "html", "dropped").mapInArrow(_extract, schema) for part in (told, asked)]
-    return texts[0].unionByName(texts[1]).select("row.*", "text")
+    # A small table reaches the pages without moving them.
+    asked = rows.join(written(common, "site_subtrees"), "host", "left").select("row", "html", "dropped")
+    return asked.mapInArrow(_extract, rows.select("row").schema.add("text", "string")).select("row.*", "text")

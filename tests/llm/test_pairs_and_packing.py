@@ -96,6 +96,13 @@ def test_one_document_of_each_group_stays(spark):
     assert drop_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    one, other = (" ".join(f"{w}{k}" for k in range(30)) for w in "ab")
+    rows = [(1, one, ""), (2, one, ""), (2, other, ""), (2, other, ""), (3, other + " more", "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, one), (2, other)]
+
+
 def test_tiles_cover_rearranged_parts():
     words = np.arange(1, 40, dtype=np.uint64)
     moved = np.concatenate([words[20:30], [99], words[:20]]).astype(np.uint64)

@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import random
 import textwrap
+import time
 import urllib.parse
 import zlib
 
@@ -150,6 +151,30 @@ def test_recurring_subtrees_are_deleted_where_no_part_is_main(spark):
     assert got[3] == "Text 3\nmore 3" and got[90] == "" and got[91] == "Our site\nText 1\nmore 1" and len(got) == 22
 
 
+def test_only_whole_names_mark_parts_of_the_site():
+    page = """<html><body class="home has-sidebar"><div id=sidebar-left>no</div><article class="share-count">
+        <h2 id="related-work">Related work</h2><p>Text</p><div class="post-share">no</div></article></body></html>"""
+    assert main_text(page) == "Related work\nText"
+    assert main_text("<body class='sidebar'>only <b>this</b> and 1 < 2") == "only this and 1 < 2"
+
+
+def test_recurring_containers_go_from_main_parts_but_articles_stay(spark):
+    page = "<main><div><p>Read our terms</p></div><p>A long text of page {0} that is its own.</p><p>Often said.</p></main>"
+    copied = "<article><h1>News</h1><div><p>The same long article on many pages.</p></div></article>"
+    rows = [(k, "http://a.example/x", page.format(k)) for k in range(20)] + [(k, "http://a.example/y", copied) for k in range(20, 40)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {k: f"A long text of page {k} that is its own.\nOften said." if k < 20 else
+                   "News\nThe same long article on many pages." for k in range(40)}
+
+
+@pytest.mark.parametrize("part", ["<b>", "<div>", "<p><b>", "<a ", "</b><b>", "<div><i>x", "<a href='"])
+def test_broken_pages_take_time_in_proportion(part):
+    page = "<p>start</p>" + part * (1_000_000 // len(part))
+    start = time.process_time()
+    assert main_text(page, frozenset([1])).startswith("start")
+    assert time.process_time() - start < 15
+
+
 def test_secrets_in_encoded_layers(spark):
     secret = 'token = "abcdefghij0123456789"'
     once = base64.b64encode(secret.encode()).decode()
