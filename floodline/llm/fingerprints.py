@@ -27,8 +27,8 @@ PIECE = r"(?=(\S++(?:[^\S\n]++\S++){3}))\S++"
 SHORT_LINE = r"(?dm)^[^\S\n]*+(\S++(?:[^\S\n]++\S++){0,2}+)[^\S\n]*+$"
 PARAGRAPH_HASHES = 2
 PIECE_HASHES = 2
-#: Three counters of 21 bits share a number.
-WIDTH, PACKED = 21, 3
+#: Two counters of 31 bits share a number: no text that Spark can hold has more words than they count.
+WIDTH, PACKED = 31, 2
 _ONES = sum(1 << WIDTH * k for k in range(PACKED))
 _HALF = (1 << 32) - 1
 _MOST = (1 << 62) - 1
@@ -38,8 +38,7 @@ def fingerprints(rows: DataFrame, keys: list[str], text_col: str = "text") -> Da
     """The fingerprint of every text, an array of numbers: one row for each value of ``keys``.
 
     Rows with equal keys are taken as parts of one text.  NULL and empty texts
-    have a fingerprint of zeros.  Beyond two million pieces a counter reads 0,
-    and only the paragraph hashes tell texts apart.
+    have a fingerprint of zeros.
     """
     text = F.coalesce(text_col, F.lit(""))
     units = F.concat(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(PARAGRAPH), F.lit(0)),

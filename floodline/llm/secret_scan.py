@@ -22,6 +22,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,13 +37,14 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: A compressed layer that grows beyond this is left closed.
-LARGEST_LAYER = 64 << 20
+#: Large compressed layers are read in windows of about this many bytes, cut between lines.
+WINDOW = 16 << 20
 
 _ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}(?=\s|$)")
 _COMPRESSED = (b"\x1f\x8b", b"BZh", b"\xfd7zXZ\x00", b"\x78")
+_BROKEN = (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError)
 _LINE_BREAK = re.compile(r"[ \t]*\r?\n[ \t]*")
 _TEXT = re.compile(r"[^\x00-\x08\x0E-\x1F\x7F�]*")
 
@@ -58,36 +60,76 @@ def matches(text: str) -> list[Span]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
-def _decompressed(data: bytes) -> bytes | None:
-    """What compressed bytes hold; None if they are not compressed."""
+def _reader(start: bytes):
+    """A decompressor for data that starts like this; None if it is not compressed."""
+    make = {b"\x1f\x8b": lambda: zlib.decompressobj(31), b"BZ": bz2.BZ2Decompressor,
+            b"\xfd7": lzma.LZMADecompressor}.get(start[:2], zlib.decompressobj if start[:1] == b"\x78" else None)
     try:
-        if data[:2] == b"\x1f\x8b":
-            return zlib.decompressobj(31).decompress(data, LARGEST_LAYER + 1)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, LARGEST_LAYER + 1)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, LARGEST_LAYER + 1)
-        if data[:1] == b"\x78":
-            return zlib.decompressobj().decompress(data, LARGEST_LAYER + 1)
-    except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
-        pass
-    return None
-
-
-def _opened(data: bytes) -> str | None:
-    """The text that bytes hold, directly or compressed any number of times."""
-    seen = set()  # some compressed data holds itself
-    while (inner := _decompressed(data)) is not None:
-        mark = hashlib.sha256(data).digest()
-        if mark in seen or len(inner) > LARGEST_LAYER:
-            return None
+        return make() if make and make().decompress(start, 1) else None
+    except _BROKEN:
+        return None
+
+
+def _decompressed(chunks: Iterator[bytes], reader) -> Iterator[bytes]:
+    """What compressed data holds, a window at a time, as far as it can be read."""
+    try:
+        for chunk in chunks:
+            more = True
+            while more and not reader.eof:
+                out = reader.decompress(chunk, WINDOW)
+                if out:
+                    yield out
+                chunk = getattr(reader, "unconsumed_tail", b"")
+                more = chunk or not getattr(reader, "needs_input", True)
+        if hasattr(reader, "flush"):
+            yield reader.flush()
+    except _BROKEN:
+        return
+
+
+def _unpacked(data: bytes) -> Iterator[bytes] | None:
+    """The innermost bytes of data that was compressed any number of times; None if it was not."""
+    chunks, seen = iter([data]), set()
+    while True:
+        first = next(chunks, b"")
+        chunks = chain([first], chunks)
+        if (reader := _reader(first)) is None:
+            return chunks if seen else None
+        mark = hashlib.sha256(first).digest()
+        if mark in seen:  # some compressed data holds itself
+            return iter(())
         seen.add(mark)
-        data = inner
+        chunks = _decompressed(chunks, reader)
+
+
+def _encoding(start: bytes) -> str:
+    if start[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return "utf-16"
+    return "utf-16-le" if start[1:2] == b"\0" else "utf-16-be" if start[:1] == b"\0" else "utf-8"
+
+
+def _opened(data: bytes) -> Iterator[str]:
+    """The text that bytes hold, directly or compressed; several texts if it is very long."""
+    chunks = _unpacked(data)
+    if chunks is None:
+        chunks, window = iter([data]), len(data)
+    else:
+        window = WINDOW
+    first = next(chunks, b"")
+    reader, text = codecs.getincrementaldecoder(_encoding(first))(), ""
     try:
-        text = data.decode("utf-8")
+        for chunk in chain([first], chunks):
+            text += reader.decode(chunk)
+            cut = text.rfind("\n") + 1  # no credential goes beyond a line
+            if len(text) > window and cut:
+                if _TEXT.fullmatch(text, 0, cut):
+                    yield text[:cut]
+                text = text[cut:]
+        text += reader.decode(b"", True)
     except ValueError:
-        return None
-    return text if _TEXT.fullmatch(text) else None
+        return
+    if text and _TEXT.fullmatch(text):
+        yield text
 
 
 def _unescaped(text: str) -> tuple[str, Callable[[int], int]]:
@@ -139,12 +181,12 @@ def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
         yield block
 
 
-def _decoded(text: str, lines: list[tuple[int, int]]) -> tuple[bytes, str | None]:
+def _decoded(text: str, lines: list[tuple[int, int]]) -> tuple[bytes, Iterator[str]]:
     code = "".join(text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(code[:len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
     except binascii.Error:
-        return b"", None
+        return b"", iter(())
     return data, _opened(data)
 
 
@@ -185,9 +227,10 @@ def _base64_parts(text: str) -> Iterator[tuple[list[tuple[int, int]], bytes, str
                 end += 1
             end = _readable(text, block, at, end)
             for stop in dict.fromkeys((end, end - 1, at + 1)):
-                data, inner = _decoded(text, block[at:stop]) if stop > at else (b"", None)
-                if inner is not None:
-                    yield block[at:stop], data, inner
+                data, texts = _decoded(text, block[at:stop]) if stop > at else (b"", iter(()))
+                if (inner := next(texts, None)) is not None:
+                    for part in chain([inner], texts):
+                        yield block[at:stop], data, part
                     at = stop
                     break
             else:
@@ -220,23 +263,28 @@ def scan(text: str) -> list[tuple[int, int, str, int]]:
     """(start, end, kind, depth) of all credentials; depth 0 stands openly, others so many layers down."""
     found = [(*span, 0) for span in matches(text)]
     known = {span[:3] for span in found}
-    seen = {text}
-    work = [(text, 0, lambda a, b: (a, b))]
+    seen = {hashlib.sha256(text.encode()).digest()}
+    # One decoded part of each depth is held at a time.
+    work = [(unwrap(text), lambda a, b: (a, b))]
     while work:
-        outer, depth, place = work.pop()
-        for inner, within in unwrap(outer):
-            if inner in seen:
-                continue
-            seen.add(inner)
-
-            def outermost(a: int, b: int, within=within, place=place) -> tuple[int, int]:
-                return place(*within(a, b))
-            work.append((inner, depth + 1, outermost))
-            for start, end, kind in matches(inner):
-                span = (*outermost(start, end), kind)
-                if span not in known:
-                    known.add(span)
-                    found.append((*span, depth + 1))
+        parts, place = work[-1]
+        inner, within = next(parts, (None, None))
+        if inner is None:
+            work.pop()
+            continue
+        mark = hashlib.sha256(inner.encode("utf-8", "surrogatepass")).digest()
+        if mark in seen:
+            continue
+        seen.add(mark)
+
+        def outermost(a: int, b: int, within=within, place=place) -> tuple[int, int]:
+            return place(*within(a, b))
+        for start, end, kind in matches(inner):
+            span = (*outermost(start, end), kind)
+            if span not in known:
+                known.add(span)
+                found.append((*span, len(work)))
+        work.append((unwrap(inner), outermost))
     order = list(KINDS)
     return sorted(found, key=lambda s: (s[0], order.index(s[2]), s[1]))
 

@@ -5,6 +5,7 @@ All texts, personal values and credentials are made up for the tests.
 
 import base64
 import bz2
+import bz2
 import gzip
 import hashlib
 import random
@@ -211,3 +212,20 @@ def test_secrets_across_words_lines_and_compressions():
     assert len(scan("\n".join(separate))) == 3
     hashes = "\n".join(hashlib.sha256(bytes([k % 251, k // 251])).hexdigest() for k in range(20_000))
     assert len(scan(hashes)) == 20_000
+
+
+def test_credentials_in_very_long_and_wide_layers():
+    """The credentials are made up for the test."""
+    line = "password=abcdefghijkl1\n"
+    long = gzip.compress(b"some words to read\n" * 3_700_000 + line.encode())
+    for data in (long, gzip.compress(long), bz2.compress(line.encode() * 2), line.encode("utf-16"), line.encode("utf-16-le")):
+        text = "See " + base64.b64encode(data).decode() + " there"
+        assert any(kind == "assign" and depth == 1 for *_, kind, depth in scan(text)), data[:4]
+
+
+def test_very_long_texts_without_common_words_are_unlike(spark):
+    # Rows with one key are parts of one text: 4.6 million words each.
+    words = "concat_ws(' ', transform(sequence(1, 2000), i -> concat(if(id % 2 = 0, 'a', 'b'), id, '-', i)))"
+    texts = spark.range(4600).selectExpr("id % 2 AS id", f"{words} AS text")
+    one, other = (F.max(F.when(F.col("id") == i, F.col("fingerprint"))) for i in (0, 1))
+    assert fingerprints(texts, ["id"]).agg(one.alias("a"), other.alias("b")).select(likeness(F.col("a"), F.col("b"))).first()[0] < 0.5
