@@ -29,6 +29,8 @@ PARAGRAPH_HASHES = 2
 PIECE_HASHES = 2
 #: Two counters of 31 bits share a number: no text that Spark can hold has more words than they count.
 WIDTH, PACKED = 31, 2
+#: Numbers that a piece's hash adds to, each asking other questions.
+SHIFTS = 21
 _ONES = sum(1 << WIDTH * k for k in range(PACKED))
 _HALF = (1 << 32) - 1
 _MOST = (1 << 62) - 1
@@ -52,7 +54,7 @@ def fingerprints(rows: DataFrame, keys: list[str], text_col: str = "text") -> Da
     for k in range(PARAGRAPH_HASHES):
         sums += [F.sum(F.col(f"whole{k}").bitwiseAND(F.lit(_HALF))), F.sum(F.shiftrightunsigned(f"whole{k}", 32))]
     for k in range(PIECE_HASHES):
-        sums += [F.try_sum(F.shiftrightunsigned(f"piece{k}", by).bitwiseAND(F.lit(_ONES))) for by in range(WIDTH)]
+        sums += [F.try_sum(F.shiftrightunsigned(f"piece{k}", by).bitwiseAND(F.lit(_ONES))) for by in range(SHIFTS)]
     return spread.select(*keys, *[h.alias(name) for name, h in hashes.items()]).groupBy(*keys).agg(
         F.array(*[F.coalesce(x, F.lit(0)).bitwiseAND(F.lit(_MOST)) for x in sums]).alias("fingerprint"))
 
@@ -69,7 +71,7 @@ def without(whole: Column, part: Column) -> Column:
 
 def _answers(print_: Column) -> Column:
     """For each question, by how much yes outweighs no among the pieces."""
-    packed = F.slice(print_, 2 + 2 * PARAGRAPH_HASHES, WIDTH * PIECE_HASHES)
+    packed = F.slice(print_, 2 + 2 * PARAGRAPH_HASHES, SHIFTS * PIECE_HASHES)
     most = F.lit((1 << WIDTH) - 1)
     return F.flatten(F.transform(packed, lambda x: F.array(*[
         (F.shiftrightunsigned(x, WIDTH * k).bitwiseAND(most) * 2 - print_[0]).cast("double") for k in range(PACKED)])))
