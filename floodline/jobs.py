@@ -175,6 +175,10 @@ def map_bins(spark: SparkSession, folder: str) -> DataFrame:
     return maps.map_bins(_places(spark, folder))
 
 
+def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    return maps.map_tiles(_water(spark, folder), _buildings(spark, folder))
+
+
 # --- geometry decoding and validation ---------------------------------------
 
 def decode_place_points(spark: SparkSession, folder: str) -> DataFrame:

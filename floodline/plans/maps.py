@@ -1,4 +1,4 @@
-"""Map-ready tables: features, extents, density bins and WKB export.
+"""Map-ready tables: features, extents, density bins, map tiles and WKB export.
 
 Nothing is collected: each job returns a DataFrame a map client can read
 (or writes newline-delimited files), so a layer of any size is prepared on
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodline.operators.tiles import map_tile_rows
 from floodline.plans.portfolio import portfolio_filter, select_portfolio, with_coordinates
-from floodline.sources.wkb import point_wkb_hex
+from floodline.sources.wkb import decode_geometry, point_wkb_hex, usable
 
 
 def _portfolio_with_category(places: DataFrame) -> DataFrame:
@@ -74,3 +75,15 @@ def map_bins(places: DataFrame, cell: float = 0.01) -> DataFrame:
     return p.groupBy(F.floor(F.col("lon") / F.lit(cell)).cast("bigint").alias("cell_x"),
                      F.floor(F.col("lat") / F.lit(cell)).cast("bigint").alias("cell_y")).agg(
         F.count(F.lit(1)).alias("places"), F.avg("lon").alias("mean_lon"), F.avg("lat").alias("mean_lat"))
+
+
+def map_tiles(water: DataFrame, buildings: DataFrame, zooms: tuple[int, ...] = (6, 10, 14)) -> DataFrame:
+    """Waters and building footprints cut into web map tiles of 256 pixels, simplified by up to half a pixel.
+
+    One row per zoom, feature and tile that the feature meets; ``geometry`` is WKB in the tile's
+    pixels, counted from its north-western corner.  Rows without usable geometry have no tile.
+    """
+    layers = water.select(F.lit("water").alias("layer"), "id", "geometry").unionAll(
+        buildings.select(F.lit("buildings"), "id", "geometry"))
+    features = decode_geometry(layers).where(usable(F.col("geom"))).select("layer", "id", "geom.parts")
+    return map_tile_rows(features, zooms)
