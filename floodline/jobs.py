@@ -25,9 +25,10 @@ from floodline.plans import quality
 from floodline.plans import refresh
 from floodline.plans import summaries as summ
 from floodline.plans import waters
+from floodline.plans import zones
 from floodline.session import scratch_path
 from floodline.sources.tables import read_table, table_path, write_by_region
-from floodline.streaming import feed_stream
+from floodline.streaming import closures, feed_stream
 
 
 def _places(spark, folder):
@@ -214,6 +215,10 @@ def reproject_buildings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reproject_buildings(_buildings(spark, folder))
 
 
+def flood_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.flood_zones(_water(spark, folder))
+
+
 def merged_water_geometry(spark: SparkSession, folder: str) -> DataFrame:
     return waters.merged_water_geometry(_water(spark, folder))
 
@@ -424,3 +429,8 @@ def stream_river_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def daily_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     state, ckpt = _stream_paths(spark, "daily_change_counts")
     return feed_stream.daily_change_counts(spark, _feed_path(spark, folder), state, ckpt)
+
+
+def stream_long_closures(spark: SparkSession, folder: str) -> DataFrame:
+    state, ckpt = _stream_paths(spark, "long_closures")
+    return closures.stream_long_closures(spark, _feed_path(spark, folder), state, ckpt)

@@ -170,7 +170,10 @@ def dissolve_polygons(polygons: DataFrame, key: str, tile: float = TILE_M) -> Da
         merged, f"{key} string, shapes binary, members bigint, area double")
 
 
-def collection(shapes: Column, members: Column) -> Column:
-    """The WKB of a collection of ``members`` shapes, given as their WKB one after the other."""
+def collection(shapes: Column, members: Column, kind: int = 7) -> Column:
+    """The WKB of a collection of ``members`` shapes, given as their WKB one after the other.
+
+    ``kind`` is its type code: 7 for any shapes, 6 for polygons only.
+    """
     count = F.lpad(F.hex(members), 8, "0")
-    return F.concat(F.unhex(F.concat(F.lit("0107000000"), *[F.substring(count, at, 2) for at in (7, 5, 3, 1)])), shapes)
+    return F.concat(F.unhex(F.concat(F.lit(f"010{kind}000000"), *[F.substring(count, at, 2) for at in (7, 5, 3, 1)])), shapes)

@@ -63,7 +63,8 @@ def finished_folders(spark: SparkSession, state_path: str) -> tuple[list[str], i
     return [f[2] for f in used], max((f[0] for f in used), default=-1), len(since)
 
 
-def _write_folder(rows: DataFrame, state_path: str, kind: str, batch_id: int) -> None:
+def write_folder(rows: DataFrame, state_path: str, kind: str, batch_id: int) -> None:
+    """Write rows as a new folder of the state (kind ``batch``), or as all of it (``whole``)."""
     rows.write.parquet(f"{state_path.rstrip('/')}/{kind}-{batch_id}-{uuid.uuid4().hex}")
 
 
@@ -95,10 +96,10 @@ def run_merge_stream(spark: SparkSession, feed_path: str, state_path: str, check
 
     def each(batch: DataFrame, batch_id: int) -> None:
         newest = _newest(batch.select("place_id", *ORDER, "change_type", *payload))
-        _write_folder(newest if enrich is None else enrich(newest), state_path, "batch", batch_id)
+        write_folder(newest if enrich is None else enrich(newest), state_path, "batch", batch_id)
         _, last, since = finished_folders(spark, state_path)
         if since >= MERGE_EVERY:
-            _write_folder(read_state(spark, state_path), state_path, "whole", last)
+            write_folder(read_state(spark, state_path), state_path, "whole", last)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
@@ -191,7 +192,7 @@ def daily_change_counts(spark: SparkSession, feed_path: str, state_path: str, ch
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(utc_date("valid_from").alias("day"), "change_type", "revision_id", "place_id")
-        _write_folder(rows.distinct(), state_path, "batch", batch_id)
+        write_folder(rows.distinct(), state_path, "batch", batch_id)
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
