@@ -16,24 +16,29 @@ ROUNDS = 6
 #: Dates that have a pseudonym: this many days squared from the first one on, to August 2099.
 FIRST_DATE = "1900-01-01"
 DATE_SIDE = 270
+#: Three dates in five have a day after the 12th, so this many moves find one for certain enough.
+MONTH_FIRST_TRIES = 24
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-DATE = r"\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}"
+EMAIL = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+DATE = r"\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4}"
+#: Social security numbers: no part is all zeros, and 666 and 900 on are never given out.
+SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
          # Without + or brackets; four groups of four digits that the last group begins are a card.
          r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!(?:[ -]\d{4}){3}(?![ -]?\d{4}))"
-         r"|0\d{1,4}[ -]\d{3,4}[ -]?\d{3,4}")
-#: A value stands alone: no letter, digit or joining sign touches it.
-BEFORE, AFTER = r"(?<![\p{L}\p{N}_@.+-])", r"(?![\p{L}\p{N}_@])"
+         r"|0\d{1,4}[ -]\d{3,4}[ -]?\d{3,4}"
+         r"|[2-9]\d\d[2-9]\d{6}(?![ -]?\d)")
+#: A value stands alone: no letter, digit or joining sign touches it, but a time of day may follow.
+BEFORE, AFTER = r"(?<![\p{L}\p{N}_@.+-])", r"(?!(?!T\d\d:\d\d)[\p{L}\p{N}_@])"
 #: Groups of digits, 13 or more in all, up to the next value of another kind.  Cards are looked for among them.
 DIGITS = (rf"(?=\d(?:[ -]?\d){{12}})\d++{AFTER}"
-          rf"(?:[ -](?!(?:{DATE}|{ADDRESS}|{PHONE}){AFTER})\d++{AFTER})*+")
-VALUE = rf"{BEFORE}(?:{EMAIL}|{DATE}|{ADDRESS}|{PHONE}|{DIGITS}){AFTER}"
+          rf"(?:[ -](?!(?:{DATE}|{SOCIAL}|{ADDRESS}|{PHONE}){AFTER})\d++{AFTER})*+")
+VALUE = rf"{BEFORE}(?:{EMAIL}|{DATE}|{SOCIAL}|{ADDRESS}|{PHONE}|{DIGITS}){AFTER}"
 CARD_DIGITS = (13, 19)
 
 
-def _noise(key: str, kind: str, step: Column, half: Column) -> Column:
+def _noise(key: str | Column, kind: str, step: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), step.cast("string"), half.cast("string")), 256)
 
 
@@ -49,7 +54,7 @@ def _feistel(left: Column, right: Column, change) -> Column:
         F.when(step % 2 == 1, change(both["r"], both["l"], step)).otherwise(both["r"]).alias("r")))
 
 
-def permute_text(value: Column, key: str, kind: str) -> Column:
+def permute_text(value: Column, key: str | Column, kind: str) -> Column:
     """Replace ASCII digits by digits and letters by letters of the same case; leave the rest."""
     def moved(char: Column, by: Column, first: str, count: int) -> Column:
         return F.chr(F.pmod(F.ascii(char) - ord(first) + by, F.lit(count)) + ord(first))
@@ -69,7 +74,7 @@ def permute_text(value: Column, key: str, kind: str) -> Column:
     return F.concat(halves["l"], halves["r"])
 
 
-def permute_pair(left: Column, right: Column, side: int, key: str, kind: str) -> Column:
+def permute_pair(left: Column, right: Column, side: int, key: str | Column, kind: str) -> Column:
     """Permute pairs of numbers from 0 to ``side`` - 1: a struct of ``l`` and ``r``."""
     return _feistel(left.cast("long"), right.cast("long"), lambda half, other, step: F.pmod(
         half + _number(_noise(key, kind, step, other)), F.lit(side).cast("long")))
@@ -91,7 +96,7 @@ def _let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _cards(value: Column, key: str) -> Column:
+def _cards(value: Column, key: str | Column) -> Column:
     """Replace the valid card numbers among groups of digits: from the left, the longest that starts at a group."""
     def card_from(groups: Column, at: Column) -> Column:
         """How many groups from ``at`` on are a card number; 0 if none are."""
@@ -121,7 +126,7 @@ def _cards(value: Column, key: str) -> Column:
         F.sequence(F.lit(0), F.size(groups) - 1), start, lambda done, at: step(groups, done, at))["text"])
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: str | Column) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda part: part.cast("int"))
     both = permute_pair(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], 65536, key, "address")
     shown = F.concat_ws(".", *[F.floor(both[half] / 256 ** (1 - k) % 256).cast("string")
@@ -129,37 +134,61 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda part: part < 256), shown).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
-    def as_format(pattern: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DATE).cast("date"))
+def _date(value: Column, key: str | Column) -> Column:
+    def moved(day: Column) -> Column:
         both = permute_pair(F.floor(day / DATE_SIDE), day % DATE_SIDE, DATE_SIDE, key, "date")
-        other = F.date_add(F.lit(FIRST_DATE).cast("date"), (both["l"] * DATE_SIDE + both["r"]).cast("int"))
-        return F.when(day.between(0, DATE_SIDE**2 - 1), F.date_format(other, pattern)).otherwise(value)
-    return (F.when(value.contains("-"), as_format("yyyy-MM-dd"))
-            .when(value.contains("/"), as_format("dd/MM/yyyy")).otherwise(as_format("dd.MM.yyyy")))
+        return (both["l"] * DATE_SIDE + both["r"]).cast("int")
 
+    def shown(day: Column, pattern: str) -> Column:
+        return F.date_format(F.date_add(F.lit(FIRST_DATE).cast("date"), day), pattern)
+
+    def days(pattern: str) -> Column:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DATE).cast("date"))
+        return F.when(day.between(0, DATE_SIDE**2 - 1), day)
 
-def _phone(value: Column, key: str) -> Column:
+    def as_format(pattern: str) -> Column:
+        return shown(moved(days(pattern)), pattern)
+
+    def month_first(pattern: str) -> Column:
+        """Dates that can only have the month first get others of that sort, by moving on until one comes."""
+        def late(day: Column) -> Column:
+            return F.dayofmonth(F.date_add(F.lit(FIRST_DATE).cast("date"), day)) > 12
+        tries = F.array(*[F.lit(k) for k in range(MONTH_FIRST_TRIES)])
+        other = F.aggregate(tries, moved(days(pattern)), lambda day, _: F.when(late(day), day).otherwise(moved(day)))
+        return shown(other, pattern)
+
+    def either(sign: str) -> Column:
+        padded = value.rlike(r"^\d\d\D\d\d\D")
+        day, month = (F.when(padded, two).otherwise(one) for two, one in (
+            (as_format(f"dd{sign}MM{sign}yyyy"), as_format(f"d{sign}M{sign}yyyy")),
+            (month_first(f"MM{sign}dd{sign}yyyy"), month_first(f"M{sign}d{sign}yyyy"))))
+        return F.coalesce(day, month)
+    return F.coalesce(F.when(value.contains("-"), as_format("yyyy-MM-dd"))
+                      .when(value.contains("/"), either("/")).otherwise(either(".")), value)
+
+
+def _phone(value: Column, key: str | Column) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     return F.concat(country, permute_text(F.substr(value, F.length(country) + 1), key, "phone"))
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: str | Column) -> Column:
     name = F.substring_index(value, "@", 1)
     return F.concat(permute_text(name, key, "email"), F.substr(value, F.length(name) + 1))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """The pseudonym of one value; a value that is not valid in its format stays as it is."""
     def all_of(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), _email(value, key))
-            .when(all_of(DATE), _date(value, key)).when(all_of(ADDRESS), _address(value, key))
+            .when(all_of(DATE), _date(value, key))
+            .when(all_of(SOCIAL), permute_text(value, key, "social")).when(all_of(ADDRESS), _address(value, key))
             .when(all_of(PHONE), _phone(value, key)).otherwise(_cards(value, key)))
 
 
-def pseudonymize_text(text: Column, key: str) -> Column:
-    """Replace every valid card and telephone number, date, IPv4 address and email name in a text.
+def pseudonymize_text(text: Column, key: str | Column) -> Column:
+    """Replace every valid card, telephone and social security number, date, IPv4 address and email name in a text.
 
     NULL stays NULL; a text without such values stays as it is.
     """
@@ -170,5 +199,10 @@ def pseudonymize_text(text: Column, key: str) -> Column:
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """The same rows and columns, with pseudonyms in ``text_col``."""
-    return docs.withColumn(text_col, pseudonymize_text(F.col(text_col), key))
+    """The same rows and columns, with pseudonyms in ``text_col``.
+
+    The key is read from a table of one row, so that no query plan shows it.
+    """
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
+    keyed = docs.withColumn("key of the pseudonyms", secret)
+    return keyed.withColumn(text_col, pseudonymize_text(F.col(text_col), F.col("key of the pseudonyms"))).drop("key of the pseudonyms")

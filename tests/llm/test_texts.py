@@ -9,6 +9,7 @@ import bz2
 import gzip
 import hashlib
 import random
+import re
 import textwrap
 import time
 import urllib.parse
@@ -89,6 +90,21 @@ def test_pseudonyms_beside_other_numbers(spark):
     assert got[len(alone):-1] == [t.format(*got) for t in texts]
 
 
+def test_pseudonyms_of_other_forms_and_a_hidden_key(spark, capsys):
+    # made-up values
+    values = ["123-45-6789", "12/31/1980", "3/4/1980", "2024-01-02", "7435553824", "31.12.1980", "jürgen.groß@mail.example"]
+    text = "; ".join(values) + "; 2024-01-02T10:00:00Z; 000-12-3456; 13/13/1980"
+    changed = pseudonymize(spark.createDataFrame([(1, text)], "doc_id int, text string"), "a hidden key")
+    got = changed.first()["text"].split("; ")
+    assert not set(got[:7]) & set(values)
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", got[0]) and 1 <= int(got[1][:2]) <= 12 < int(got[1][3:5])
+    assert got[7] == got[3] + "T10:00:00Z" and got[8:] == ["000-12-3456", "13/13/1980"]
+    changed.explain(True)
+    assert "a hidden key" not in capsys.readouterr().out
+    late = spark.range(1500).select(F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int")).alias("d")).where("day(d) > 12")
+    assert late.select(pseudonymize_text(F.date_format("d", "MM/dd/yyyy"), "key")).distinct().count() == late.count()
+
+
 @pytest.fixture(scope="module")
 def two_languages(spark):
     rng = random.Random(1)
