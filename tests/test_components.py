@@ -3,6 +3,8 @@
 import random
 
 from floodline.operators.components import connected_components
+from floodline.plans.buildings import building_clusters
+from tests.conftest import wkb_polygon
 
 
 def test_a_long_chain_needs_few_rounds(spark, monkeypatch):
@@ -16,3 +18,22 @@ def test_a_long_chain_needs_few_rounds(spark, monkeypatch):
     found = connected_components(nodes, spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string"))
     assert {tuple(r) for r in found.collect()} == {(n, "0000") for n in names} | {("alone", "alone")}
     assert 0 < len(rounds) <= 12
+
+
+def test_a_terrace_of_buildings_is_one_cluster_after_few_rounds(spark, monkeypatch):
+    def square(x, y):
+        return wkb_polygon([[(x, y), (x + 1e-4, y), (x + 1e-4, y + 1e-4), (x, y + 1e-4), (x, y)]])
+
+    names = [f"{k:03d}" for k in range(300)]
+    random.Random(3).shuffle(names)
+    terrace = [(n, square(12 + k * 0.9e-4, 42.0)) for k, n in enumerate(names)]
+    inner = wkb_polygon([[(12.00002, 43.00002), (12.00004, 43.00002), (12.00003, 43.00004)]])
+    buildings = spark.createDataFrame([*terrace, ("x", square(12.0, 43.0)), ("y", inner), ("z", square(12.1, 43.0))],
+                                      "id string, geometry binary")
+    rounds = []
+    frame = type(buildings)
+    ended = frame.isEmpty
+    monkeypatch.setattr(frame, "isEmpty", lambda rows: rounds.append(1) or ended(rows))
+    found = {r["building_id"]: (r["cluster_id"], r["cluster_size"]) for r in building_clusters(buildings).collect()}
+    assert found == {n: ("000", 300) for n in names} | {"x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
+    assert 0 < len(rounds) <= 12
