@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from floodline.operators.spatial_join import distance_join, near_cells
+from floodline.operators.spatial_join import distance_join, near_cells, with_nearest_cells
 from floodline.session import ship_package
 from test_spatial_joins import seg_distance
 
@@ -52,3 +52,12 @@ def test_far_cells_of_a_feature_are_left_out(spark):
     homes = spark.createDataFrame([(0, 0)], "hx long, hy long")
     occupied = spark.range(1, 16).select(F.lit("a").alias("f"), F.col("id").alias("cx"), F.lit(0).cast("long").alias("cy"))
     assert {r["cx"] for r in near_cells(homes, occupied, "f", 1600.0, 100.0).collect()} == {1, 2, 3}
+
+
+def test_no_cell_beyond_the_nearest_landmark_is_searched(spark):
+    cells = spark.range(1, 4).select(F.lit(0).alias("hx"), F.lit(0).alias("hy"), F.col("id").alias("cx"), F.lit(0).alias("cy"),
+                                     (F.col("id") * 100 + 50.0).alias("x"), F.lit(50.0).alias("y"))
+    point = spark.createDataFrame([("p", 0, 0, 90.0, 50.0)], "pid string, hx int, hy int, px double, py double")
+    assert {r["cx"] for r in with_nearest_cells(point, cells, [], F.col("px"), F.col("py"), 100.0).collect()} == {1}
+    edge = with_nearest_cells(point, cells, [], F.col("px"), F.col("py"), 100.0, F.lit(60.0))
+    assert {r["cx"] for r in edge.collect()} == {1, 2}
