@@ -24,19 +24,25 @@ from pyspark.sql import functions as F
 from floodline.functions.text import utc_date
 from floodline.sources.tables import REVISIONS_SCHEMA
 
+#: Bytes of feed files that a batch takes; a larger file has a batch of its own.
+BATCH_BYTES = 512 * 2**20
 #: Batches after which the merged state is written as a whole.
 MERGE_EVERY = 50
 ORDER = ["version", "valid_from", "revision_id"]
 
 
-def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None = 1) -> DataFrame:
     """The feed files under ``feed_path`` as a streaming DataFrame.
 
+    A batch takes ``files_per_batch`` files, or with None as many as ``BATCH_BYTES`` allow.  Every batch
+    has a fixed cost, which a feed of many small files would otherwise pay for each of them.
     ``feed_path`` is a folder that new files land in; a single file is read
     as its folder filtered to that file's name, since a file stream always
     watches a folder.
     """
-    reader = spark.readStream.schema(REVISIONS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(REVISIONS_SCHEMA)
+    reader = reader.option("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else \
+        reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(feed_path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,7 +88,7 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
 
 
 def run_merge_stream(spark: SparkSession, feed_path: str, state_path: str, checkpoint_path: str,
-                     payload: list[str], files_per_batch: int = 1,
+                     payload: list[str], files_per_batch: int | None = 1,
                      prepare: Callable[[DataFrame], DataFrame] | None = None,
                      enrich: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process every available feed file into ``state_path`` and stop (restartable).
@@ -107,7 +113,7 @@ def run_merge_stream(spark: SparkSession, feed_path: str, state_path: str, check
 
 
 def current_places_from_revisions(spark: SparkSession, feed_path: str, state_path: str,
-                                  checkpoint_path: str, files_per_batch: int = 1) -> DataFrame:
+                                  checkpoint_path: str, files_per_batch: int | None = 1) -> DataFrame:
     """Current-state table of places maintained from the feed stream, removals applied."""
     def prepare(s):
         return s.withColumn("locality", F.get(F.col("addresses"), 0).getField("locality"))
@@ -137,7 +143,7 @@ def _matches() -> F.Column:
 
 
 def incremental_portfolio(spark: SparkSession, feed_path: str, state_path: str, checkpoint_path: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = 1) -> DataFrame:
     """The portfolio kept current from the feed: places enter, change and leave per revision."""
     run_merge_stream(spark, feed_path, state_path, checkpoint_path,
                      ["primary_name", "operating_status", "category", "locality", "postcode", "country"],
@@ -151,7 +157,7 @@ def incremental_portfolio(spark: SparkSession, feed_path: str, state_path: str,
 
 
 def stream_river_exposure(spark: SparkSession, feed_path: str, water: DataFrame, state_path: str,
-                          checkpoint_path: str, files_per_batch: int = 1, name: str = "Tevere",
+                          checkpoint_path: str, files_per_batch: int | None = 1, name: str = "Tevere",
                           radius: float = 10_000.0) -> DataFrame:
     """Current portfolio-matching places within ``radius`` of the river, maintained from the feed.
 
@@ -181,7 +187,7 @@ def stream_river_exposure(spark: SparkSession, feed_path: str, water: DataFrame,
 
 
 def daily_change_counts(spark: SparkSession, feed_path: str, state_path: str, checkpoint_path: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Changes and distinct places per UTC day of ``valid_from`` and change type, from the stream.
 
     Each batch writes the revisions it brings.  Copies fall together when the

@@ -150,3 +150,11 @@ def test_streamed_state_matches_reference_sql(spark, data_root, job, sql, scale)
     want = sorted(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r)
                   for r in con.execute(sql).fetchall())
     assert got == want
+
+
+def test_small_feed_files_share_a_batch(spark, data_root):
+    base = tempfile.mkdtemp(prefix="small-files-")
+    feed, state = os.path.join(base, "feed"), os.path.join(base, "state")
+    read_table(spark, os.path.join(data_root, "sf0.001"), "place_revisions").repartition(6).write.parquet(feed)
+    feed_stream.current_places_from_revisions(spark, feed, state, os.path.join(base, "ckpt"), files_per_batch=None)
+    assert len(feed_stream.finished_folders(spark, state)[0]) == 1
