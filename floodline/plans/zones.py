@@ -24,6 +24,9 @@ from floodline.sources.wkb import POLYGON_KIND
 #: Height of a row, as a share of the radius; half of it is the furthest that a zone's edge can be off.
 ROW_SHARE = 0.008
 ZONE = ["name", "radius_m", "row"]
+#: Width of the ground whose segments are measured together, and how many of them at most.
+BLOCK_M = 5_000.0
+SEGMENTS = 1_000
 
 
 def rows_between(low: Column, high: Column) -> Column:
@@ -32,24 +35,66 @@ def rows_between(low: Column, high: Column) -> Column:
     return F.when(first < end, F.sequence(first, end - 1))
 
 
-def reached_by_banks(segments: DataFrame) -> DataFrame:
-    """The interval of each row within the radius of each segment: ``name, radius_m, row, height, x0, x1``."""
-    r, y = F.col("radius_m"), (F.col("row") + 0.5) * F.col("height")
-    ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
-    rows = segments.select("*", F.explode(rows_between(F.least(ay, by) - r, F.greatest(ay, by) + r)).alias("row"))
+def merged_intervals(row: np.ndarray, x0: np.ndarray, x1: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Intervals of each row without overlaps."""
+    order = np.lexsort((x0, row))
+    row, x0, x1 = row[order], x0[order], x1[order]
+    # Shifted row by row, no interval reaches into the next row, and one running maximum serves them all.
+    shift = np.cumsum(np.diff(row, prepend=row[:1]) != 0) * (x1.max(initial=0) - x0.min(initial=0) + 1)
+    reach = np.maximum.accumulate(x1 + shift)
+    first = np.flatnonzero(np.append(True, x0[1:] + shift[1:] > reach[:-1])[:len(row)])
+    return row[first], x0[first], np.maximum.reduceat(x1, first) if len(first) else x1
+
+
+def intervals_near(sides: np.ndarray, radius: float, height: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What lies within ``radius`` of segments (ax, ay, bx, by), as intervals of rows: row, x0, x1."""
+    low, high = np.minimum(sides[:, 1], sides[:, 3]) - radius, np.maximum(sides[:, 1], sides[:, 3]) + radius
+    first = np.ceil(low / height - 0.5).astype(np.int64)
+    count = np.ceil(high / height - 0.5).astype(np.int64) - first
+    row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    ax, ay, bx, by = np.repeat(sides, count, axis=0).T
+    y = (row + 0.5) * height
     dx, dy = bx - ax, by - ay
-    length, rise = F.nullif(F.hypot(dx, dy), F.lit(0.0)), F.nullif(dy, F.lit(0.0))
-    lows, highs = [], []
-    for cx, cy in ((ax, ay), (bx, by)):
-        half = F.when(F.abs(y - cy) <= r, F.sqrt(r * r - (y - cy) * (y - cy)))
-        lows.append(cx - half)
-        highs.append(cx + half)
-    for side in (-1, 1):
-        along = (y - (ay + side * r * dx / length)) / rise
-        edge = F.when(along.between(0, 1), ax - side * r * dy / length + along * dx)
-        lows.append(edge)
-        highs.append(edge)
-    return rows.select(*ZONE, "height", F.least(*lows).alias("x0"), F.greatest(*highs).alias("x1")).where("x0 <= x1")
+    x0, x1 = np.full(len(row), np.inf), np.full(len(row), -np.inf)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for cx, cy in ((ax, ay), (bx, by)):
+            half = np.sqrt(radius * radius - (y - cy) * (y - cy))  # not a number beyond the circle
+            x0, x1 = np.fmin(x0, cx - half), np.fmax(x1, cx + half)
+        length = np.hypot(dx, dy)
+        for side in (-1, 1):
+            along = (y - (ay + side * radius * dx / length)) / dy
+            edge = np.where((along >= 0) & (along <= 1), ax - side * radius * dy / length + along * dx, np.nan)
+            x0, x1 = np.fmin(x0, edge), np.fmax(x1, edge)
+    met = x0 <= x1
+    return row[met], x0[met], x1[met]
+
+
+def reached_by_banks(segments: DataFrame, radii: tuple[int, ...]) -> DataFrame:
+    """The intervals of each row within each radius of the segments: ``name, radius_m, row, height, x0, x1``.
+
+    Segments of one water that lie near each other are taken together, since most of what they reach is the same.
+    """
+    block = [F.floor(F.col(c) / BLOCK_M).alias(f"block_{c}") for c in ("ay", "ax")]
+    placed = segments.select("name", "ax", "ay", "bx", "by", *block)
+    keys = ["name", "block_ay", "block_ax"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("name").dictionary_encode()
+            sides = np.column_stack([batch.column(c).to_numpy() for c in ("ax", "ay", "bx", "by")])
+            ends = np.flatnonzero(np.diff(names.indices.to_numpy(), append=-1)) + 1
+            for first, end in zip([0, *ends[:-1]], ends):
+                for at in range(first, end, SEGMENTS):
+                    for radius in radii:
+                        height = radius * ROW_SHARE
+                        row, x0, x1 = merged_intervals(*intervals_near(sides[at:min(at + SEGMENTS, end)], radius, height))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(batch.column("name")[first], len(row)), pa.array(np.full(len(row), radius, np.int32)),
+                             pa.array(row), pa.array(np.full(len(row), height)), pa.array(x0), pa.array(x1)],
+                            [*ZONE, "height", "x0", "x1"])
+
+    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        run, "name string, radius_m int, row long, height double, x0 double, x1 double")
 
 
 def inside_polygons(polygons: DataFrame) -> DataFrame:
@@ -111,7 +156,7 @@ def flood_zones(water: DataFrame, radii: tuple[int, ...] = (2_000, 10_000)) -> D
     """
     sizes = F.explode(F.array(*[F.struct(F.lit(int(r)).alias("radius_m"), F.lit(r * ROW_SHARE).alias("height")) for r in radii]))
     segments, polygons = feature_pieces(named_water(water), ["name"])
-    banks = reached_by_banks(segments.distinct().select("*", sizes.alias("size")).select("*", "size.*").drop("size"))
+    banks = reached_by_banks(segments.distinct(), radii)
     areas = inside_polygons(polygons.select("name", "rings").distinct().select("*", sizes.alias("size")).select("*", "size.*"))
     shapes = united(banks.unionByName(areas)).select("name", "radius_m", "row", "height", "x0", "x1").mapInArrow(
         _rectangles, "name string, radius_m int, shape binary, area double")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from floodline.functions.projection import with_projection
-from floodline.plans.zones import flood_zones
+from floodline.plans.zones import flood_zones, reached_by_banks
 from floodline.sources.wkb import decode_geometry
 from tests.conftest import wkb_line, wkb_point, wkb_polygon
 from tests.test_spatial_joins import contains, seg_distance
@@ -47,3 +47,11 @@ def test_zones_hold_what_is_near_and_nothing_else(spark):
 
 def test_no_water_has_no_zone(spark):
     assert flood_zones(water_rows(spark, [])).where(F.col("name").isNotNull()).count() == 0
+
+
+def test_near_segments_of_a_water_are_measured_together(spark):
+    sides = spark.range(300).selectExpr("'Fosso' AS name", "10D * id AS ax", "0D AS ay", "10D * (id + 1) AS bx", "0D AS by")
+    found = reached_by_banks(sides.coalesce(1), (2_000,))
+    assert found.count() == found.select("row").distinct().count() == 250
+    middle = found.where("row = 0").first()
+    assert math.isclose(middle.x1 - middle.x0, 3_000 + 4_000, rel_tol=1e-3)
