@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from floodline.operators import spatial_join
 from floodline.operators.spatial_join import distance_join, near_cells, with_nearest_cells
 from floodline.session import ship_package
 from test_spatial_joins import seg_distance
@@ -61,3 +62,13 @@ def test_no_cell_beyond_the_nearest_landmark_is_searched(spark):
     assert {r["cx"] for r in with_nearest_cells(point, cells, [], F.col("px"), F.col("py"), 100.0).collect()} == {1}
     edge = with_nearest_cells(point, cells, [], F.col("px"), F.col("py"), 100.0, F.lit(60.0))
     assert {r["cx"] for r in edge.collect()} == {1, 2}
+
+
+def test_short_radii_leave_rivers_in_long_pieces(spark, monkeypatch):
+    pieces, cut = [], spatial_join.piece_cells
+    monkeypatch.setattr(spatial_join, "piece_cells", lambda *a: pieces.append(cut(*a)) or pieces[-1])
+    points = spark.createDataFrame([("near", 50_000.0, 60.0), ("far", 50_000.0, 260.0)], "pid string, px double, py double")
+    river = spark.createDataFrame([("Tevere", 0.0, 10.0, 100_000.0, 10.0)], "river string, ax double, ay double, bx double, by double")
+    found = spatial_join.distance_join(points, river, None, 100.0, "pid", ["river"]).collect()
+    assert [(r.pid, r.distance) for r in found] == [("near", 50.0)]
+    assert pieces[0].count() < 1_000
