@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -131,15 +132,15 @@ def simplified(points: np.ndarray, closed: bool) -> np.ndarray:
         return points
     borders = np.column_stack([points == 0, points == PIXELS])
     if closed:
-        turn = -int(np.argmax(borders.any(1)))
-        points, borders = np.roll(points, turn, axis=0), np.roll(borders, turn, axis=0)
-        points, borders = np.vstack([points, points[:1]]), np.vstack([borders, borders[:1]])
+        turn = int(np.argmax(borders.any(1)))
+        points, borders = (np.concatenate([a[turn:], a[:turn + 1]]) for a in (points, borders))
     kept = borders.any(1)
     kept[[0, -1]] = True
 
+    @cache
     def furthest(i: int, j: int) -> tuple[float, int]:
         way, to = points[j] - points[i], points[i + 1:j] - points[i]
-        along = np.clip(to @ way / max(way @ way, 1e-300), 0, 1)
+        along = np.minimum(np.maximum(to @ way / max(way @ way, 1e-300), 0), 1)
         gaps = np.hypot(*(to - along[:, None] * way).T)
         return float(gaps.max()), i + 1 + int(gaps.argmax())
 
