@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from floodline.operators.overlay import dissolved
 from floodline.plans import exposure as exp
+from floodline.plans import waters
 from floodline.plans.accumulation import portfolio_accumulation
 from floodline.plans.waters import connected_water_exposure, hops_from, merged_water_geometry
-from floodline.sources.tables import WATER_SCHEMA, read_table
+from floodline.sources.tables import PLACES_SCHEMA, WATER_SCHEMA, read_table
 from floodline.sources.wkb import decode_geometry
 from tests.conftest import wkb_line, wkb_multipolygon, wkb_point, wkb_polygon
 from tests.test_spatial_joins import contains, seg_distance
@@ -174,3 +175,13 @@ def test_accumulation_matches_every_circle_through_two_properties(spark, data_ro
     assert peak.max() > 1
     found = sorted((r["id"], r["peak"]) for r in portfolio_accumulation(places, radius).collect())
     assert found == sorted((p["pid"], int(n)) for p, n in zip(points, peak, strict=True))
+
+
+def test_pieces_of_the_river_are_one_node(spark, monkeypatch):
+    links = []
+    touching = waters.touching_waters
+    monkeypatch.setattr(waters, "touching_waters", lambda *a: links.append(touching(*a)) or links[0])
+    shapes = [("Tevere", wkb_line([(12.4, 41.9 + k / 1e4), (12.41, 41.9)])) for k in range(5)] + [("Fosso", wkb_line([(12.41, 41.9), (12.42, 41.9)]))]
+    places = spark.createDataFrame([], PLACES_SCHEMA)
+    assert connected_water_exposure(places, water_rows(spark, shapes)).count() == 0
+    assert links[0].count() == 2
