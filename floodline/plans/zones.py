@@ -47,12 +47,12 @@ def merged_intervals(row: np.ndarray, x0: np.ndarray, x1: np.ndarray) -> tuple[n
 
 
 def intervals_near(sides: np.ndarray, radius: float, height: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What lies within ``radius`` of segments (ax, ay, bx, by), as intervals of rows: row, x0, x1."""
+    """What lies within ``radius`` of segments (ax, ay, bx, by, length), as intervals of rows: row, x0, x1."""
     low, high = np.minimum(sides[:, 1], sides[:, 3]) - radius, np.maximum(sides[:, 1], sides[:, 3]) + radius
     first = np.ceil(low / height - 0.5).astype(np.int64)
     count = np.ceil(high / height - 0.5).astype(np.int64) - first
     row = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-    ax, ay, bx, by = np.repeat(sides, count, axis=0).T
+    ax, ay, bx, by, length = np.repeat(sides, count, axis=0).T
     y = (row + 0.5) * height
     dx, dy = bx - ax, by - ay
     x0, x1 = np.full(len(row), np.inf), np.full(len(row), -np.inf)
@@ -60,7 +60,6 @@ def intervals_near(sides: np.ndarray, radius: float, height: float) -> tuple[np.
         for cx, cy in ((ax, ay), (bx, by)):
             half = np.sqrt(radius * radius - (y - cy) * (y - cy))  # not a number beyond the circle
             x0, x1 = np.fmin(x0, cx - half), np.fmax(x1, cx + half)
-        length = np.hypot(dx, dy)
         for side in (-1, 1):
             along = (y - (ay + side * radius * dx / length)) / dy
             edge = np.where((along >= 0) & (along <= 1), ax - side * radius * dy / length + along * dx, np.nan)
@@ -75,13 +74,14 @@ def reached_by_banks(segments: DataFrame, radii: tuple[int, ...]) -> DataFrame:
     Segments of one water that lie near each other are taken together, since most of what they reach is the same.
     """
     block = [F.floor(F.col(c) / BLOCK_M).alias(f"block_{c}") for c in ("ay", "ax")]
-    placed = segments.select("name", "ax", "ay", "bx", "by", *block)
+    length = F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")).alias("length")
+    placed = segments.select("name", "ax", "ay", "bx", "by", length, *block)
     keys = ["name", "block_ay", "block_ax"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("name").dictionary_encode()
-            sides = np.column_stack([batch.column(c).to_numpy() for c in ("ax", "ay", "bx", "by")])
+            sides = np.column_stack([batch.column(c).to_numpy() for c in ("ax", "ay", "bx", "by", "length")])
             ends = np.flatnonzero(np.diff(names.indices.to_numpy(), append=-1)) + 1
             for first, end in zip([0, *ends[:-1]], ends):
                 for at in range(first, end, SEGMENTS):
