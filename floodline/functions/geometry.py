List places only on grid levels that waters use in places_inside_water

Symptom: places_inside_water sent every place to four grid levels, although waters around it used one or two, and looked through all edges of a water for each of its cells.
Evidence: On 280,000 places and 14,000 waters it shuffled 71 MB and took 437 CPU seconds a GB of input; most of that went into cutting waters into cells and testing places against edges.
Fix: Places are listed on the levels in use within half a degree. That small table depends on the ground covered, not on the number of waters. Edges are filtered once for each row of cells, and the containment test starts with its cheapest comparisons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 660 s, shuffle 0.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 78 -> 57 s, peak JVM execution memory of a task 170 -> 120 MB; at 6 GB of input CPU 21657 -> 16374 s, shuffle 4.83 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 777 -> 744 s, peak JVM execution memory of a task 303 -> 172 MB; with hot keys, at 1 GB of input CPU 806 -> 702 s, shuffle 0.80 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 61 -> 64 s, peak JVM execution memory of a task 170 -> 120 MB.

@@ -49,10 +49,11 @@ def point_segment_distance(px: Column, py: Column, ax: Column, ay: Column,
 
 
 def _on_edge(px, py, e) -> Column:
+    """Is p on the edge?  The ranges come first, since most edges lie wholly above or below p."""
     ax, ay, bx, by = e["ax"], e["ay"], e["bx"], e["by"]
     cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-    return ((cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
-            & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
+    return (((ay <= py) & (py <= by)) | ((by <= py) & (py <= ay))) & (
+        ((ax <= px) & (px <= bx)) | ((bx <= px) & (px <= ax))) & (cross == 0)
 
 
 def _crosses(px, py, e) -> Column:
@@ -82,8 +83,7 @@ def edges_contain(px: Column, py: Column, edges: Column) -> Column:
 
     Edges wholly above, below or left of p may be missing.
     """
-    return F.exists(edges, lambda e: _on_edge(px, py, e)) | (
-        F.size(F.filter(edges, lambda e: _crosses(px, py, e))) % 2 == 1)
+    return (F.size(F.filter(edges, lambda e: _crosses(px, py, e))) % 2 == 1) | F.exists(edges, lambda e: _on_edge(px, py, e))
 
 
 def polygon_contains(px: Column, py: Column, rings: Column) -> Column:

@@ -136,8 +136,21 @@ def segment_cells(segments: DataFrame, keys: list[str], radius: float, cell: flo
         .dropDuplicates(keys + ["ax", "ay", "bx", "by", "cx", "cy"])
 
 
+def box_level(box: tuple[str, ...], cell: float, levels: int, fanout: int, target: int) -> Column:
+    """The grid level on which about ``target`` cells cover a box (see ``box_cells``)."""
+    x0, x1, y0, y1 = (F.col(b) for b in box)
+    if levels == 1:
+        return F.lit(0)
+    extent = F.greatest(x1 - x0, y1 - y0)
+    need = F.log(F.greatest(extent / F.lit(cell * math.sqrt(target)), F.lit(1.0))) / math.log(fanout)
+    return F.least(F.lit(levels - 1), F.ceil(need).cast("int"))
+
+
+BOX = ("min_x", "max_x", "min_y", "max_y")
+
+
 def box_cells(df: DataFrame, cell: float, levels: int = 1, fanout: int = 8,
-              target: int = 64, box=("min_x", "max_x", "min_y", "max_y")) -> DataFrame:
+              target: int = 64, box: tuple[str, ...] = BOX) -> DataFrame:
     """Cover each box with cells of one grid level, chosen so about ``target`` cells suffice.
 
     Level L has cells ``cell * fanout**L`` wide; small boxes use level 0 and
@@ -145,12 +158,7 @@ def box_cells(df: DataFrame, cell: float, levels: int = 1, fanout: int = 8,
     millions of fine cells.  Adds ``lvl, cx, cy``.
     """
     x0, x1, y0, y1 = (F.col(b) for b in box)
-    extent = F.greatest(x1 - x0, y1 - y0)
-    if levels > 1:
-        need = F.log(F.greatest(extent / F.lit(cell * math.sqrt(target)), F.lit(1.0))) / math.log(fanout)
-        lvl = F.least(F.lit(levels - 1), F.ceil(need).cast("int"))
-    else:
-        lvl = F.lit(0)
+    lvl = box_level(box, cell, levels, fanout, target)
     size = F.lit(float(cell)) * F.pow(F.lit(float(fanout)), lvl.cast("double"))
     with_lvl = df.withColumn("lvl", lvl).withColumn("_size", size)
 
@@ -161,14 +169,30 @@ def box_cells(df: DataFrame, cell: float, levels: int = 1, fanout: int = 8,
         .withColumn("cy", F.explode_outer(F.sequence(ix(y0), ix(y1)))).drop("_size")
 
 
+def used_levels(shapes: DataFrame, cell: float, levels: int, fanout: int = 8) -> DataFrame:
+    """The grid levels that shapes use (see ``edges_by_cell``) in each cell of the top level: ``tx, ty, lvl``.
+
+    The number of rows depends on the ground covered, not on the number of shapes: the whole earth has
+    about 250,000 cells of half a degree.
+    """
+    top = float(cell) * fanout ** (levels - 1)
+    boxes = shapes.select(box_level(BOX, cell, levels, fanout, CELLS_OF_A_SHAPE).alias("lvl"), *BOX)
+    columns = boxes.select("lvl", "min_y", "max_y", F.explode(F.sequence(cell_of(F.col("min_x"), top), cell_of(F.col("max_x"), top))).alias("tx"))
+    return columns.select("tx", F.explode(F.sequence(cell_of(F.col("min_y"), top), cell_of(F.col("max_y"), top))).alias("ty"), "lvl").distinct()
+
+
 def point_cells(df: DataFrame, x: str, y: str, cell: float, levels: int = 1,
-                fanout: int = 8) -> DataFrame:
-    """The cell of each point on every grid level (one row per level)."""
+                fanout: int = 8, used: DataFrame | None = None) -> DataFrame:
+    """The cell of each point on every grid level (one row per level), or on those ``used`` around it (see ``used_levels``)."""
     if levels == 1:
         return df.withColumn("lvl", F.lit(0)).withColumn("cx", cell_of(F.col(x), cell)) \
             .withColumn("cy", cell_of(F.col(y), cell))
-    lv = F.explode_outer(F.sequence(F.lit(0), F.lit(levels - 1)))
-    out = df.withColumn("lvl", lv)
+    if used is None:
+        out = df.withColumn("lvl", F.explode_outer(F.sequence(F.lit(0), F.lit(levels - 1))))
+    else:
+        top = float(cell) * fanout ** (levels - 1)
+        out = df.withColumns({"tx": cell_of(F.col(x), top), "ty": cell_of(F.col(y), top)}).join(
+            F.broadcast(used), ["tx", "ty"]).drop("tx", "ty")
     size = F.lit(float(cell)) * F.pow(F.lit(float(fanout)), F.col("lvl").cast("double"))
     return out.withColumn("cx", F.floor(F.col(x) / size).cast("bigint")) \
         .withColumn("cy", F.floor(F.col(y) / size).cast("bigint"))
@@ -188,23 +212,29 @@ def edges_by_cell(shapes: DataFrame, rings: Column, cell: float, levels: int, fa
 
     ``rings`` holds the rings of each polygon of a shape, and ``edges`` the edges of each.  A cell that no edge
     enters lies inside as a ``whole`` or is left out.  In the others, edges above, below or left
-    of the cell are left out, since no ray from the cell towards +x meets them.
+    of the cell are left out, since no ray from the cell towards +x meets them.  Edges are looked through once
+    for each row of cells, and for a cell only those of its row.
     """
-    cells = box_cells(shapes.withColumn("_edges", F.transform(rings, ring_edges)), cell, levels, fanout, CELLS_OF_A_SHAPE)
-    size = F.lit(float(cell)) * F.pow(F.lit(float(fanout)), F.col("lvl").cast("double"))
+    size = F.col("_size")
 
     def at(v):
-        return F.floor(v / size)
-
-    near = F.transform("_edges", lambda edges: F.filter(edges, lambda e: (
-        (at(F.greatest(e["ay"], e["by"])) >= F.col("cy")) & (at(F.least(e["ay"], e["by"])) <= F.col("cy"))
-        & (at(F.greatest(e["ax"], e["bx"])) >= F.col("cx")))))
+        return F.floor(v / size).cast("bigint")
+
+    leveled = shapes.withColumns({"_edges": F.transform(rings, ring_edges),
+                                  "lvl": box_level(BOX, cell, levels, fanout, CELLS_OF_A_SHAPE)})
+    sized = leveled.withColumn("_size", fenced(F.lit(float(cell)) * F.pow(F.lit(float(fanout)), F.col("lvl").cast("double"))))
+    rows = sized.withColumn("cy", F.explode_outer(F.sequence(at(F.col("min_y")), at(F.col("max_y")))))
+    of_row = F.transform("_edges", lambda edges: F.filter(edges, lambda e: (
+        (at(F.greatest(e["ay"], e["by"])) >= F.col("cy")) & (at(F.least(e["ay"], e["by"])) <= F.col("cy")))))
+    cells = rows.withColumn("_edges", fenced(of_row)).withColumn(
+        "cx", F.explode_outer(F.sequence(at(F.col("min_x")), at(F.col("max_x")))))
+    near = F.transform("_edges", lambda edges: F.filter(edges, lambda e: at(F.greatest(e["ax"], e["bx"])) >= F.col("cx")))
     cells = cells.withColumn("edges", fenced(F.filter(near, lambda edges: F.size(edges) > 0))).drop("_edges")
     entered = F.exists("edges", lambda edges: F.exists(edges, lambda e: at(F.least(e["ax"], e["bx"])) <= F.col("cx")))
     middle = [(F.col(c) + 0.5) * size for c in ("cx", "cy")]
     cells = cells.withColumn("whole", fenced(F.when(~entered, F.exists("edges", lambda edges: edges_contain(*middle, edges)))))
     return cells.where(F.coalesce("whole", F.lit(True))).withColumns({
-        "edges": F.when(F.col("whole").isNull(), F.col("edges")), "whole": F.col("whole").isNotNull()})
+        "edges": F.when(F.col("whole").isNull(), F.col("edges")), "whole": F.col("whole").isNotNull()}).drop("_size")
 
 
 def covers(x: Column, y: Column, whole: Column, edges: Column) -> Column:
@@ -357,7 +387,8 @@ FOOTPRINT_CELL_DEG = 0.001
 
 def footprint_join(points: DataFrame, footprints: DataFrame, point_key: str,
                    x: str = "lon", y: str = "lat", how: str = "inner",
-                   cell: float = FOOTPRINT_CELL_DEG, parts: str = "parts", levels: int = 1) -> DataFrame:
+                   cell: float = FOOTPRINT_CELL_DEG, parts: str = "parts", levels: int = 1,
+                   used: DataFrame | None = None) -> DataFrame:
     """Pair each point with every footprint containing it (boundary included, holes excluded).
 
     The result has all columns of both but ``parts``.  ``footprints`` has ``parts`` and a box ``min_x, max_x, min_y, max_y`` in
@@ -365,13 +396,14 @@ def footprint_join(points: DataFrame, footprints: DataFrame, point_key: str,
     with NULL footprint columns: each point has exactly one cell, and the
     box and containment tests sit in the join condition, so the outer join
     neither loses nor repeats a point.  ``levels > 1`` (inner joins only)
-    lets large polygons such as lakes use coarser cells.
+    lets large polygons such as lakes use coarser cells.  With the ``used_levels`` of the
+    footprints, points are listed on those levels alone.
     """
     if levels > 1 and how != "inner":
         raise ValueError("multi-level footprint joins are inner joins")
     polygons = F.filter(parts, lambda p: p["kind"] == POLYGON_KIND)
     fp = edges_by_cell(footprints, F.transform(polygons, lambda p: p["rings"]), cell, levels).drop(parts)
-    pts = point_cells(points, x, y, cell, levels=levels)
+    pts = point_cells(points, x, y, cell, levels=levels, used=used)
     fpa = fp.alias("_f")
     pa_ = pts.alias("_p")
     px, py = F.col(f"_p.{x}"), F.col(f"_p.{y}")
